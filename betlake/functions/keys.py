@@ -94,7 +94,9 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str = "i", chunk: in
     n = F.col(count_col).cast("bigint")
     chunks = (df.where(n > 0)
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint")))))
-    chunks = chunks.repartition(n_parts)
+    # Hash-spread on the row's content and chunk number: deterministic, so a
+    # retried task gets the same rows, and one hot row's chunks go to many tasks.
+    chunks = chunks.repartition(n_parts, F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(n, (F.col("_chunk") + 1) * chunk)
     return (chunks.withColumn(index_col, F.explode(F.sequence(lo, hi)))

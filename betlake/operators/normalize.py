@@ -52,49 +52,56 @@ def event_time_span(staged: DataFrame) -> DataFrame:
                  F.max(parse_ntz("end_time", FEED_END_FORMAT)).alias("last_end")))
 
 
+def _ranked_votes(staged: DataFrame) -> DataFrame:
+    """Per event: time span and its categories' votes, most votes first, ties by smallest text.
+
+    An event has at most one row per category value, so gathering its vote
+    rows is bounded by the number of categories.
+    """
+    votes = _event_category_votes(staged)
+    ballot = F.when(F.col("category").isNotNull(),
+                    F.struct((-F.col("votes")).alias("neg_votes"), F.col("category").alias("category")))
+    return (votes.groupBy("event")
+            .agg(F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
+                 F.array_sort(F.collect_list(ballot)).alias("_ballots")))
+
+
 def event_category_mode(staged: DataFrame) -> DataFrame:
     """Most voted category per event, its vote count and whether another category tied."""
-    votes = _event_category_votes(staged).where(F.col("category").isNotNull())
-    per_event = (votes.groupBy("event")
-                 .agg(F.min_by(F.col("category"), F.struct((-F.col("votes")).alias("v"), F.col("category").alias("c"))).alias("category"),
-                      F.max("votes").alias("votes")))
-    ties = (votes.join(per_event.select("event", F.col("votes").alias("_best")), "event")
-            .groupBy("event").agg(F.count_if(F.col("votes") == F.col("_best")).alias("_n_best")))
-    events = staged.where(F.col("event").isNotNull()).select("event").distinct()
-    return (events.join(per_event, "event", "left")
-            .join(ties, "event", "left")
-            .select("event", "category",
-                    F.coalesce(F.col("votes"), F.lit(0)).cast("bigint").alias("votes"),
-                    F.coalesce(F.col("_n_best") > 1, F.lit(False)).alias("tied")))
+    ranked = _ranked_votes(staged)
+    top = F.try_element_at(F.col("_ballots"), F.lit(1))
+    second = F.try_element_at(F.col("_ballots"), F.lit(2))
+    return ranked.select(
+        "event", top["category"].alias("category"),
+        F.coalesce(-top["neg_votes"], F.lit(0)).cast("bigint").alias("votes"),
+        F.coalesce((F.size("_ballots") > 1) & (second["neg_votes"] == top["neg_votes"]), F.lit(False)).alias("tied"))
 
 
 def build_events(staged: DataFrame) -> DataFrame:
     """Event table: surrogate id in name order, time span and most voted category."""
-    votes = _event_category_votes(staged)
-    real = F.col("category").isNotNull()
-    rank_key = F.when(real, F.struct((-F.col("votes")).alias("v"), F.col("category").alias("c")))
-    events = (votes.groupBy("event")
-              .agg(F.min("first_start").alias("startTime"),
-                   F.max("last_end").alias("endTime"),
-                   F.min_by(F.col("category"), rank_key).alias("category")))
+    events = _ranked_votes(staged).select(
+        "event", F.col("first_start").alias("startTime"), F.col("last_end").alias("endTime"),
+        F.try_element_at(F.col("_ballots"), F.lit(1))["category"].alias("category"))
     numbered = dense_ids(events, ["event"], id_col="id")
     return numbered.select("id", F.col("event").alias("name"), "startTime", "endTime", "category")
 
 
 def market_name_concat(staged: DataFrame, separator: str = "") -> DataFrame:
-    """Per (event, market_id): distinct names joined in order of first staged position."""
+    """Per (event, market_id): distinct names joined in order of first staged position.
+
+    The first aggregation collapses a market's lines to one row per distinct
+    name; the second gathers those few names per market (null names are
+    skipped by the collection, so a market with only null names keeps its row).
+    """
     firsts = (staged.where(F.col("event").isNotNull() & F.col("market_id").isNotNull())
               .groupBy("event", "market_id", "market")
               .agg(F.min(staged_position()).alias("_first")))
-    named = firsts.where(F.col("market").isNotNull())
-    joined = (named.groupBy("event", "market_id")
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("_first"), F.col("market")))).alias("_names")))
-    keys = firsts.select("event", "market_id").distinct()
-    return (keys.join(joined, ["event", "market_id"], "left")
-            .select("event", "market_id",
-                    F.when(F.col("_names").isNotNull(),
-                           F.array_join(F.transform("_names", lambda x: x["market"]), separator)).alias("name"),
-                    F.coalesce(F.size("_names"), F.lit(0)).cast("int").alias("names")))
+    named = F.when(F.col("market").isNotNull(), F.struct(F.col("_first"), F.col("market")))
+    joined = firsts.groupBy("event", "market_id").agg(F.array_sort(F.collect_list(named)).alias("_names"))
+    return joined.select(
+        "event", "market_id",
+        F.when(F.size("_names") > 0, F.array_join(F.transform("_names", lambda x: x["market"]), separator)).alias("name"),
+        F.size("_names").cast("int").alias("names"))
 
 
 def build_markets(staged: DataFrame, events: DataFrame) -> DataFrame:
