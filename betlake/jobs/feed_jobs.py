@@ -141,3 +141,7 @@ def approx_odds_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def winner_probability_model(spark: SparkSession, root: str) -> DataFrame:
     return model.winner_probabilities(_feed(spark, root)).drop("baseline")
+
+
+def schedule_drift_markets(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.schedule_drift_markets(_feed(spark, root))

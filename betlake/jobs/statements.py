@@ -466,3 +466,33 @@ SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS id,
   CASE WHEN approved THEN 'True' ELSE 'False' END AS approved, id AS user_id
 FROM accounts
 """
+
+MARKET_SETTLEMENT_SQL = """
+WITH flags AS (SELECT id AS contract_id, market_id, max(winner) AS winner FROM store_contracts GROUP BY id, market_id),
+res AS (
+  SELECT b.market_id, b.type, f.winner, CAST(b.value AS DECIMAL(38,12)) AS v,
+    CASE WHEN f.winner IS NULL THEN NULL
+      WHEN b.type = 'BACK' THEN CASE WHEN f.winner = 1 THEN CAST(b.value AS DECIMAL(38,12)) * (CAST(b.odd AS DECIMAL(38,12)) - 1)
+                                     ELSE -CAST(b.value AS DECIMAL(38,12)) END
+      WHEN b.type = 'LAY' THEN CASE WHEN f.winner = 0 THEN CAST(b.value AS DECIMAL(38,12))
+                                    ELSE -CAST(b.value AS DECIMAL(38,12)) * (CAST(b.odd AS DECIMAL(38,12)) - 1) END
+    END AS r
+  FROM store_bets b JOIN flags f ON f.contract_id = b.contract_id AND f.market_id = b.market_id),
+per AS (
+  SELECT market_id, count(*) AS bets, count(*) FILTER (WHERE winner IS NULL) AS unsettled_bets, sum(v) AS stake,
+    coalesce(sum(r) FILTER (WHERE type = 'BACK'), 0) AS back, coalesce(sum(r) FILTER (WHERE type = 'LAY'), 0) AS lay
+  FROM res GROUP BY market_id)
+SELECT market_id, bets, unsettled_bets, round(stake, 6)::DOUBLE AS stake, round(back, 6)::DOUBLE AS back_profit,
+  round(lay, 6)::DOUBLE AS lay_profit, abs(back + lay) <= stake * 1e-6 AS balanced
+FROM per
+"""
+SCHEDULE_DRIFT_MARKETS_SQL = """
+WITH spans AS (
+  SELECT event_id, min(try_strptime(scheduled_off, '%d-%m-%Y %H:%M')) AS scheduled_start,
+    min(try_strptime(dt_actual_off, '%d-%m-%Y %H:%M:%S')) AS actual_start
+  FROM exchange_feed GROUP BY event_id)
+SELECT event_id AS market_id, scheduled_start, actual_start,
+  (epoch(actual_start) - epoch(scheduled_start)) / 60.0 AS drift_minutes
+FROM spans WHERE scheduled_start IS NOT NULL AND actual_start IS NOT NULL
+  AND abs((epoch(actual_start) - epoch(scheduled_start)) / 60.0) > 15
+"""

@@ -75,3 +75,7 @@ def contract_hierarchy_view(spark: SparkSession, root: str) -> DataFrame:
                                     parse_times=False)
     return chain.select("category_name", "event_id", "event_name", "market_id", "market_name", "contract_id",
                         "contract_name", "winner")
+
+
+def market_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.market_settlement(read_table(spark, root, T.STORE_BETS), read_table(spark, root, T.STORE_CONTRACTS))

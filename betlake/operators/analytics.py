@@ -268,8 +268,8 @@ def late_settled_markets(feed: DataFrame, hours: float = 24.0) -> DataFrame:
     spans = (feed.groupBy("event_id")
              .agg(F.min(try_parse_ntz("scheduled_off", FEED_START_FORMAT)).alias("first_start"),
                   F.max(try_parse_ntz("settled_date", FEED_END_FORMAT)).alias("last_settled")))
-    lag = (F.unix_micros(F.col("last_settled").cast("timestamp")) -
-           F.unix_micros(F.col("first_start").cast("timestamp"))) / 3.6e9
+    # Difference of wall-clock times, independent of the session time zone.
+    lag = F.expr("timestampdiff(MICROSECOND, first_start, last_settled)") / 3.6e9
     return (spans.where(F.col("first_start").isNotNull() & F.col("last_settled").isNotNull())
             .select(F.col("event_id").alias("market_id"), "first_start", "last_settled", lag.alias("lag_hours"))
             .where(F.col("lag_hours") > hours))
@@ -293,3 +293,44 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def market_settlement(bets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per market: bets, stake and the profit of BACK and LAY bets when settled.
+
+    A contract key's flag is the largest of its rows' flags (null when all are
+    null); bets on no known contract are left out.  Every matched trade puts
+    its two legs in one market, so back_profit + lay_profit is 0 wherever all
+    bets are settled: ``balanced`` flags that.
+    """
+    dec = "decimal(38,12)"
+    flags = contracts.groupBy(F.col("id").alias("contract_id"), "market_id").agg(F.max("winner").alias("winner"))
+    settled = bets.join(flags, ["contract_id", "market_id"])
+    result = bet_result(F.col("odd").cast(dec), F.col("value").cast(dec), F.col("type"), F.col("winner"))
+    per = (settled.withColumn("_r", result)
+           .groupBy("market_id")
+           .agg(F.count(F.lit(1)).alias("bets"), F.count_if(F.col("winner").isNull()).alias("unsettled_bets"),
+                F.sum(F.col("value").cast(dec)).alias("_stake"),
+                F.sum(F.when(F.col("type") == "BACK", F.col("_r"))).alias("_back"),
+                F.sum(F.when(F.col("type") == "LAY", F.col("_r"))).alias("_lay")))
+    back = F.coalesce(F.col("_back"), F.lit(0))
+    lay = F.coalesce(F.col("_lay"), F.lit(0))
+    return per.select("market_id", "bets", "unsettled_bets", F.round("_stake", 6).cast("double").alias("stake"),
+                      F.round(back, 6).cast("double").alias("back_profit"),
+                      F.round(lay, 6).cast("double").alias("lay_profit"),
+                      (F.abs(back + lay) <= F.col("_stake") * F.lit(1e-6)).alias("balanced"))
+
+
+def schedule_drift_markets(feed: DataFrame, minutes: float = 15.0) -> DataFrame:
+    """Feed markets whose actual start differs from the scheduled start by more than ``minutes``.
+
+    Per market the earliest scheduled start and the earliest actual start
+    count; unparseable or missing times are ignored.
+    """
+    spans = (feed.groupBy("event_id")
+             .agg(F.min(try_parse_ntz("scheduled_off", FEED_START_FORMAT)).alias("scheduled_start"),
+                  F.min(try_parse_ntz("dt_actual_off", FEED_END_FORMAT)).alias("actual_start")))
+    drift = F.expr("timestampdiff(SECOND, scheduled_start, actual_start)") / 60.0
+    return (spans.where(F.col("scheduled_start").isNotNull() & F.col("actual_start").isNotNull())
+            .select(F.col("event_id").alias("market_id"), "scheduled_start", "actual_start", drift.alias("drift_minutes"))
+            .where(F.abs(F.col("drift_minutes")) > minutes))

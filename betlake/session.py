@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -60,7 +61,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     positions inside partitions) stay fixed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a persisted copy Spark computes the plan twice: once for the
+    # action and once more to write the checkpoint files.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint(eager=True)
+    held.unpersist()
+    return written
 
 
 def output_root(spark: SparkSession) -> str:

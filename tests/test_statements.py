@@ -33,6 +33,8 @@ CASES = [
     (feed_jobs.odds_band_histogram, S.ODDS_BAND_HISTOGRAM_SQL),
     (feed_jobs.market_overround, S.MARKET_OVERROUND_SQL),
     (feed_jobs.late_settled_markets, S.LATE_SETTLED_MARKETS_SQL),
+    (feed_jobs.schedule_drift_markets, S.SCHEDULE_DRIFT_MARKETS_SQL),
+    (store_jobs.market_settlement, S.MARKET_SETTLEMENT_SQL),
     (store_jobs.store_invalid_winner_markets, S.STORE_INVALID_WINNER_MARKETS_SQL),
     (store_jobs.store_winner_repair, S.STORE_WINNER_REPAIR_SQL),
     (store_jobs.store_event_times, S.STORE_EVENT_TIMES_SQL),
