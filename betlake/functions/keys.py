@@ -46,12 +46,14 @@ def ordered_offsets(df: DataFrame, order: list[Column | str], weight: Column | s
     per-partition totals and the positions inside partitions come from the
     same physical data even when executors are lost.
     """
-    spark = df.sparkSession
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     w = F.lit(1).cast("bigint") if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("bigint")
-    laid_out = (df.withColumn("_w", w)
-                .repartitionByRange(n_parts, *order_cols)
+    weighted = df.withColumn("_w", w)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged partitions are still contiguous, so the order holds.
+    ranged = (weighted.repartitionByRange(partitions, *order_cols) if partitions
+              else weighted.repartitionByRange(*order_cols))
+    laid_out = (ranged
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     laid_out = reliable_checkpoint(laid_out)
