@@ -2,7 +2,7 @@
 
 Features are built with DataFrame aggregations per contract and market; a
 logistic regression from Spark ML is fitted on training markets only and
-scores the held-out ones.  The reference point is the bookmaker baseline:
+scores the held-out ones.  The yardstick is the bookmaker baseline:
 implied probability 1/price, normalized over the market.
 """
 
