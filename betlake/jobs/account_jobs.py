@@ -20,6 +20,7 @@ def account_generation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One country per locale code, named from the country list."""
     return accounts.country_dimension(read_table(spark, root, T.LOCALE_QUOTAS), read_table(spark, root, T.COUNTRIES))
 
 
