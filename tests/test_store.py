@@ -62,6 +62,7 @@ def test_stopped_refresh_resumes_to_the_same_database(spark, tables):
 
 
 def test_upsert_replaces_matching_keys_and_is_idempotent(spark):
+    # Made-up contract rows: a repeated key, a null key and keys only on one side.
     existing = spark.createDataFrame(
         [(1, 10, "a", 0), (1, 10, "a2", 1), (2, 10, "b", 0), (None, 10, "n", 0), (3, 11, "c", 1)],
         "id bigint, market_id bigint, name string, winner int")
