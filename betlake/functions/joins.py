@@ -19,3 +19,52 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def hot_keys(df: DataFrame, keys: list[str], share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``share`` of ``df``'s rows, with a ``_hot`` marker column.
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction and safe to broadcast.  Null keys never qualify.
+    """
+    total = df.count()
+    threshold = max(1, int(total * share))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counted = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counted.where(F.col("_rows") > threshold).select(*keys, F.lit(True).alias("_hot"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame, how: str = "inner",
+                salts: int = 32) -> DataFrame:
+    """Equi-join that splits hot keys of ``big`` over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the row; the
+    matching rows of ``small`` are copied once per salt.  Other keys keep
+    salt 0 and join as usual, so the result equals ``big.join(small, keys, how)``
+    for inner and left joins.
+    """
+    marks = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = (big.join(marks, keys, "left")
+                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+                  .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))) \
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    small_salted = (small.join(marks, keys, "left")
+                    .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return big_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, keys: list[str], key_source: DataFrame,
+                    how: str = "inner", max_broadcast_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Join a large side to a dimension whose keys may be skewed on the large side.
+
+    A dimension of checked small size is broadcast.  Otherwise hot keys are
+    found on ``key_source`` (the table the large side's keys come from, cheap
+    to scan) and salted.
+    """
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), keys, how)
+    return salted_join(big, small, keys, hot_keys(key_source, keys), how)
