@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from betlake.functions.joins import skew_aware_join
 from betlake.functions.scalars import (FEED_END_FORMAT, FEED_START_FORMAT, STORE_TIME_FORMAT, exact_sum,
                                        try_parse_ntz)
 
@@ -162,7 +163,7 @@ def ineligible_account_bets(bets: DataFrame, accounts: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_account"))
               .when(F.col("excluded"), F.lit("excluded"))
               .when(~F.col("approved"), F.lit("not_approved")))
-    return (bets.join(acc, "user_id", "left")
+    return (skew_aware_join(bets, acc, ["user_id"], bets, how="left")
             .select(F.col("id").alias("bet_id"), "user_id", reason.alias("reason"), "value")
             .where(F.col("reason").isNotNull()))
 
