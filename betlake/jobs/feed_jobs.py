@@ -48,7 +48,8 @@ def event_build(spark: SparkSession, root: str) -> DataFrame:
 
 def market_build(spark: SparkSession, root: str) -> DataFrame:
     """Market table: one row per staged (event, market id) with names joined in file order."""
-    staged = write_table(_staged(spark, root), "staged_feed")
+    # Staging is a single map-only scan, cheaper to repeat than to write for two readers.
+    staged = _staged(spark, root)
     events = write_table(normalize.build_events(staged), "event")
     return write_table(normalize.build_markets(staged, events), "market")
 
@@ -102,7 +103,7 @@ def feed_transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per market: matched volume of the price levels against that of its trades and bets."""
-    staged = write_table(_staged(spark, root), "staged_feed")
+    staged = _staged(spark, root)
     expanded = write_table(trades.expand_trades(staged), "trade_levels")
     bets = trades.draw_bets(expanded, read_table(spark, root, ACCOUNTS))
     return trades.volume_reconciliation(staged, expanded, bets)
