@@ -18,10 +18,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "betlake", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "betlake", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew-join splitting on."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with adaptive execution and skew-join splitting on.
+
+    ``master=None`` leaves the master to spark-submit or the cluster's defaults.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
