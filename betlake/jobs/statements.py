@@ -496,3 +496,89 @@ SELECT event_id AS market_id, scheduled_start, actual_start,
 FROM spans WHERE scheduled_start IS NOT NULL AND actual_start IS NOT NULL
   AND abs((epoch(actual_start) - epoch(scheduled_start)) / 60.0) > 15
 """
+
+# ---------------------------------------------------------------- loads, merges and publishing
+
+_STORE_NAMES = ["store_events", "store_markets", "store_contracts", "store_bets", "store_trades", "accounts",
+                "countries", "categories", "kyc_documents"]
+
+STORE_DATABASE_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_in_database FROM {t}" for t in _STORE_NAMES)
+NORMALIZED_CSV_WRITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_matching FROM {t}" for t in _STORE_NAMES)
+
+STORE_CONTRACT_UPSERT_SQL = STAGED_UNCAPPED_CTE + _CONTRACTS + """
+SELECT id, market_id, name, winner FROM contract_table
+UNION ALL
+SELECT s.id, s.market_id, s.name, s.winner FROM store_contracts s
+WHERE NOT EXISTS (SELECT 1 FROM contract_table c WHERE c.id = s.id AND c.market_id = s.market_id)
+"""
+
+WAREHOUSE_OVERWRITE_SQL = WIDE_TABLE_SQL
+WIDE_TABLE_PUBLISH_SQL = WIDE_CTE + """
+SELECT 'warehouse' AS sink, count(*) AS rows FROM wide
+UNION ALL SELECT 'csv', count(*) FROM wide
+"""
+
+_TARGETS = {"store_events": "event", "store_markets": "market", "store_contracts": "contract", "store_bets": "bet",
+            "store_trades": "trade", "accounts": "user", "countries": "country", "categories": "category",
+            "kyc_documents": "document"}
+_LOAD_ORDER = ["countries", "categories", "accounts", "store_events", "kyc_documents", "store_markets",
+               "store_contracts", "store_bets", "store_trades"]
+
+STORE_FULL_REFRESH_SQL = f"""
+WITH pk AS ({PRIMARY_KEY_CHECK_SQL}),
+fk AS ({FOREIGN_KEY_CHECK_SQL}),
+col AS ({COLUMN_CHECK_SQL}),
+v AS (
+  SELECT table_name, sum(n) AS n FROM (
+    SELECT table_name, sum(rows) AS n FROM pk GROUP BY table_name
+    UNION ALL SELECT table_name, count(*) FROM fk GROUP BY table_name
+    UNION ALL SELECT table_name, sum(violations) FROM col GROUP BY table_name) GROUP BY table_name),
+counts AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, '{_TARGETS[t]}' AS target, {i} AS ord, count(*) AS row_count FROM {t}" for i, t in enumerate(_LOAD_ORDER))})
+SELECT c.target AS table_name, c.row_count, CAST(coalesce(v.n, 0) AS BIGINT) AS violations,
+  (SELECT coalesce(sum(n), 0) = 0 FROM v) AS loaded
+FROM counts c LEFT JOIN v ON v.table_name = c.table_name
+"""
+
+EXCHANGE_DAILY_REFRESH_SQL = STAGED_UNCAPPED_CTE + _EVENTS + _MARKETS + _CONTRACTS + _TRADES + _BETS + """
+, people AS (
+  SELECT a.id AS user_id, a.name AS user_name, a.address, a.date AS date_of_birth, a.phone, a.email,
+    CAST(a.excluded AS SMALLINT) AS excluded, CAST(a.approved AS SMALLINT) AS approved, a.balance,
+    a.countryId AS country_id, c.name AS country_name
+  FROM accounts a JOIN countries c ON c.id = a.countryId
+), trade_leg AS (
+  SELECT id AS trade_id, odd AS trade_odd, value AS trade_value, lay_bet_id AS bet_id FROM trade_table
+  UNION ALL SELECT id, odd, value, back_bet_id FROM trade_table
+), cats AS (SELECT DISTINCT category AS name FROM staged WHERE category IS NOT NULL)
+SELECT p.user_id, p.user_name, p.address, p.date_of_birth, p.phone, p.email, p.excluded, p.approved, p.balance,
+  p.country_id, p.country_name, e.category AS category_name, e.id AS event_id, e.name AS event_name,
+  e.startTime AS start_time, e.endTime AS end_time, m.id AS market_id, m.name AS market_name,
+  k.id AS contract_id, k.name AS contract_name, k.winner, b.id AS bet_id, b.odd AS bet_odd, b.value AS bet_value,
+  b.type AS bet_type, l.trade_id, l.trade_odd, l.trade_value
+FROM bet_table b JOIN trade_leg l ON l.bet_id = b.id
+JOIN contract_table k ON k.id = b.contract_id AND k.market_id = b.market_id
+JOIN market_table m ON m.id = k.market_id
+JOIN event_table e ON e.id = m.event_id
+JOIN cats ON cats.name = e.category
+JOIN people p ON p.user_id = b.user_id
+"""
+
+ACCOUNT_TABLE_SQL = f"""
+WITH q AS (
+  SELECT locale, quota, coalesce(sum(quota) OVER (ORDER BY locale ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM locale_quotas WHERE quota >= 1
+), a AS (SELECT CAST(start + i AS BIGINT) AS id, locale FROM (SELECT *, unnest(range(1, quota + 1)) AS i FROM q)),
+d AS (SELECT CAST(DATE '2026-09-01' - INTERVAL 90 YEAR AS DATE) AS oldest,
+             CAST(DATE '2026-09-01' - INTERVAL 18 YEAR AS DATE) AS youngest)
+SELECT a.id, a.locale, string_split(a.locale, '_')[-1] AS country_id, 'Customer ' || a.id AS name,
+  'Street ' || ({_h('street', 'a.id')} % 999 + 1) || ' ' || lpad(CAST({_h('zip', 'a.id')} % 100000 AS VARCHAR), 5, '0')
+    || ' ' || string_split(a.locale, '_')[-1] AS address,
+  CAST(d.oldest + CAST({_h('birth', 'a.id')} % (date_diff('day', d.oldest, d.youngest) + 1) AS INTEGER) AS DATE) AS date_of_birth,
+  '+' || lpad(CAST({_h('phone', 'a.id')} % 1000000000 AS VARCHAR), 9, '0') AS phone,
+  'customer' || a.id || '@mail.example' AS email,
+  {_h('excluded', 'a.id')} % 10000 < 800 AS excluded,
+  {_h('approved', 'a.id')} % 10000 < 8000 AS approved,
+  CAST({_h('balance', 'a.id')} % 1000000 AS DOUBLE) AS balance
+FROM a CROSS JOIN d
+"""

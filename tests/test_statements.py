@@ -2,7 +2,7 @@
 
 import pytest
 
-from betlake.jobs import account_jobs, feed_jobs, store_jobs, wide_jobs
+from betlake.jobs import account_jobs, feed_jobs, io_jobs, store_jobs, wide_jobs
 from betlake.jobs import statements as S
 from tests.compare import compare_with_sql, data_dir, duck
 
@@ -57,6 +57,14 @@ CASES = [
     (wide_jobs.account_settlement_pnl, S.ACCOUNT_SETTLEMENT_PNL_SQL),
     (wide_jobs.daily_volume_by_category, S.DAILY_VOLUME_BY_CATEGORY_SQL),
     (account_jobs.country_dimension, S.COUNTRY_DIMENSION_SQL),
+    (account_jobs.account_generation, S.ACCOUNT_TABLE_SQL),
+    (io_jobs.store_database_load, S.STORE_DATABASE_LOAD_SQL),
+    (io_jobs.normalized_csv_write, S.NORMALIZED_CSV_WRITE_SQL),
+    (io_jobs.store_contract_upsert, S.STORE_CONTRACT_UPSERT_SQL),
+    (io_jobs.warehouse_overwrite, S.WAREHOUSE_OVERWRITE_SQL),
+    (io_jobs.wide_table_publish, S.WIDE_TABLE_PUBLISH_SQL),
+    (io_jobs.store_full_refresh, S.STORE_FULL_REFRESH_SQL),
+    (io_jobs.exchange_daily_refresh, S.EXCHANGE_DAILY_REFRESH_SQL),
     (account_jobs.document_generation, S.DOCUMENT_TABLE_SQL),
 ]
 
