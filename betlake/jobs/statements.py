@@ -582,3 +582,22 @@ SELECT a.id, a.locale, string_split(a.locale, '_')[-1] AS country_id, 'Customer
   CAST({_h('balance', 'a.id')} % 1000000 AS DOUBLE) AS balance
 FROM a CROSS JOIN d
 """
+
+
+def _quarantine_counts(t: str) -> str:
+    pk = dict(_PK)[t]
+    bad = [" OR ".join(f"c.{k} IS NULL" for k in pk), "c._key_rows > 1"]
+    for child, cols, parent, pcols in _FK:
+        if child == t:
+            present = " AND ".join(f"c.{x} IS NOT NULL" for x in cols)
+            match = " AND ".join(f"p.{pc} = c.{x}" for x, pc in zip(cols, pcols))
+            bad.append(f"({present} AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match}))")
+    bad += [f"c.{col} IS NULL" for col in _REQUIRED[t]]
+    bad += [f"coalesce(length(c.{col}) > 255, false)" for tt, col in _LIMITED if tt == t]
+    cond = " OR ".join(f"({b})" for b in bad)
+    return (f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE NOT ({cond})) AS clean_rows, "
+            f"count(*) FILTER (WHERE {cond}) AS quarantined_rows "
+            f"FROM (SELECT *, count(*) OVER (PARTITION BY {', '.join(pk)}) AS _key_rows FROM {t}) c")
+
+
+STORE_QUARANTINE_SPLIT_SQL = "\nUNION ALL\n".join(_quarantine_counts(t) for t in _STORE_NAMES)

@@ -59,6 +59,7 @@ CASES = [
     (account_jobs.country_dimension, S.COUNTRY_DIMENSION_SQL),
     (account_jobs.account_generation, S.ACCOUNT_TABLE_SQL),
     (io_jobs.store_database_load, S.STORE_DATABASE_LOAD_SQL),
+    (io_jobs.store_quarantine_split, S.STORE_QUARANTINE_SPLIT_SQL),
     (io_jobs.normalized_csv_write, S.NORMALIZED_CSV_WRITE_SQL),
     (io_jobs.store_contract_upsert, S.STORE_CONTRACT_UPSERT_SQL),
     (io_jobs.warehouse_overwrite, S.WAREHOUSE_OVERWRITE_SQL),
