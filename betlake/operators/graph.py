@@ -1,9 +1,11 @@
 """Rings of accounts that trade against each other: connected components.
 
-Min-label propagation on DataFrames: every vertex repeatedly takes the
-smallest label among itself and its neighbours until nothing changes.  The
-labels are checkpointed each round, so lineage stays one round deep and a
-lost executor recomputes at most one round.
+Components come from randomized contraction: in every round each vertex moves
+to the neighbour (or itself) that is first in a fresh random order, and the
+edges are redrawn between the vertices moved to.  A constant share of the
+vertices disappears per round on any graph, so rounds grow with the logarithm
+of the vertex count, also along chains.  Each round is checkpointed; a lost
+executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betlake.functions.joins import broadcast_if_small
 from betlake.session import reliable_checkpoint
 
 
@@ -25,32 +26,33 @@ def trade_edges(trades: DataFrame, bets: DataFrame) -> DataFrame:
             .select("src", "dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per vertex: ``component`` (smallest vertex id reachable) and the component's ``size``.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Per vertex ``v`` of the ``src``/``dst`` edges a ``root`` shared by exactly its component.
 
-    Edges with a null end are ignored.  Repeated edges are collapsed before
-    the rounds, which also shrinks the edge list of heavily trading accounts.
+    Edges with a null end are ignored; a vertex with only a loop is its own root.
     """
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = (e.select(F.col("src").alias("v"), F.col("dst").alias("n"))
-            .unionByName(e.select(F.col("dst").alias("v"), F.col("src").alias("n")))
-            .distinct())
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(
-        both.groupBy("v").agg(F.least(F.first("v"), F.min("n")).alias("label")))
-    for _ in range(max_rounds):
-        neighbour = broadcast_if_small(labels.select(F.col("v").alias("n"), F.col("label").alias("nl")))
-        proposed = (both.join(neighbour, "n").groupBy("v").agg(F.min("nl").alias("nl")))
-        updated = (labels.join(proposed, "v", "left")
-                   .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("_changed")))
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias("user_id"), F.col("label").alias("component"), F.col("size").cast("bigint")))
+    both = reliable_checkpoint(e.select(F.col("src").alias("v"), F.col("dst").alias("n"))
+                               .unionByName(e.select(F.col("dst").alias("v"), F.col("src").alias("n"))).distinct())
+    rounds: list[DataFrame] = []
+    while not rounds or both.limit(1).count():
+        order = lambda c: F.xxhash64(F.lit(len(rounds)), F.col(c))
+        first = both.groupBy("v").agg(F.min(order("n")).alias("h"), F.min_by("n", order("n")).alias("n"))
+        moves = reliable_checkpoint(first.select("v", F.when(order("v") <= F.col("h"), F.col("v")).otherwise(F.col("n")).alias("root")))
+        rounds.append(moves)
+        both = reliable_checkpoint(
+            both.join(moves, "v").select(F.col("root").alias("a"), F.col("n").alias("v"))
+            .join(moves, "v").select(F.col("a").alias("v"), F.col("root").alias("n"))
+            .where("v != n").distinct())
+    roots = rounds.pop()
+    while rounds:
+        later = roots.select(F.col("v").alias("root"), F.col("root").alias("_last"))
+        roots = rounds.pop().join(later, "root", "left").select("v", F.coalesce("_last", "root").alias("root"))
+    return reliable_checkpoint(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per vertex: ``component`` (smallest vertex id reachable) and the component's ``size``."""
+    roots = component_roots(edges)
+    named = roots.groupBy("root").agg(F.min("v").alias("component"), F.count(F.lit(1)).alias("size"))
+    return roots.join(named, "root").select(F.col("v").alias("user_id"), "component", "size")
