@@ -146,11 +146,12 @@ def repeated_windows(texts: DataFrame, length: int, first_length: int = FIRST_LE
         level = min(2 * level, length)
 
 
-def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int, respace: bool = True) -> DataFrame:
     """Drop every word covered by a ``length``-word passage that also starts anywhere else.
 
     Returns ``doc`` (a struct of all columns but ``text``), ``text`` (the kept
-    words joined by one space), ``n_words`` and ``n_removed``.  No copy of a
+    words joined by one space; without ``respace``, a text that loses nothing
+    stays as it is), ``n_words`` and ``n_removed``.  No copy of a
     repeated passage is kept, the same document's included.  A null or empty
     text has no words and becomes empty; texts shorter than ``length`` words stay
     whole; a repeated row counts as another place; an empty table gives no rows.
@@ -172,7 +173,7 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
                 elif len(at):
                     lo, hi = spans(at, 0, length, total)
                     words = [w for a, b in zip([0, *hi], [*lo, total]) for w in words[a:b]]
-                texts.append(b" ".join(words).decode())
+                texts.append((b" ".join(words) if respace or len(words) < total else text.as_py() or b"").decode())
                 totals.append(total)
                 gone.append(total - len(words))
             yield pa.RecordBatch.from_arrays(

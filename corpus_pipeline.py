@@ -28,9 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 35 words that occur more than once; texts without any stay as they are."""
-    cleaned = repeated_passages.remove_repeats(docs.withColumn("_original", F.col("text")), 35)
-    text = F.when(F.col("n_removed") == 0, F.col("doc._original")).otherwise(F.col("text"))
-    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
+    cleaned = repeated_passages.remove_repeats(docs, 35, respace=False)
+    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n_removed") == 0, F.col("doc.n_chars")).otherwise(F.length("text").cast("bigint"))
     return cleaned.select(*[columns[c].alias(c) for c in docs.columns])
