@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m betlake JOB INPUT_DIR [--output PATH] [--master local[8]]
-    spark-submit --py-files betlake.zip -m betlake JOB INPUT_DIR --output s3://...
+    spark-submit --py-files betlake.zip betlake/__main__.py JOB INPUT_DIR --output s3://...
 
 Prints the job's row count; with ``--output`` the result is also written as
 parquet.  ``python -m betlake --list`` names every job.
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.input_dir:
         parser.error(f"unknown job {args.job!r} or missing input folder; see --list")
-    spark = build_session(args.master, shuffle_partitions=200) if not args.master else build_session(args.master)
+    spark = build_session(args.master) if args.master else build_session(None, shuffle_partitions=None)
     result = jobs[args.job](spark, args.input_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

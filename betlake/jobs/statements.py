@@ -360,7 +360,7 @@ STORE_WINNER_REPAIR_SQL = f"""
 WITH r AS (
   SELECT id, market_id, name, coalesce(winner, 0) AS flag,
     sum(coalesce(winner, 0)) OVER (PARTITION BY market_id) AS flags,
-    row_number() OVER (PARTITION BY market_id ORDER BY coalesce(winner, 0) DESC, {_h('winner', 'market_id', 'id')}, id) AS pick
+    row_number() OVER (PARTITION BY market_id ORDER BY coalesce(winner, 0) DESC, {_h('winner', 'market_id', 'id')}, id, name NULLS FIRST, winner NULLS FIRST) AS pick
   FROM store_contracts)
 SELECT id, market_id, name, CAST(CASE WHEN flags = 1 THEN flag WHEN pick = 1 THEN 1 ELSE 0 END AS INTEGER) AS winner FROM r
 """

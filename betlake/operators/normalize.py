@@ -144,13 +144,15 @@ def repair_winners(contracts: DataFrame, seed: int = DEFAULT_SEED, market: str =
     """Give every market exactly one winner, leaving markets with exactly one untouched.
 
     With no flagged row the winner is a seeded pick among all rows; with
-    several, a seeded pick among the flagged ones.  The window partitions by
-    market, whose rows are a market's contracts only.
+    several, a seeded pick among the flagged ones.  Rows that repeat a key are
+    told apart by their other columns, so the order of the input plays no part.
+    The window partitions by market, whose rows are a market's contracts only.
     """
     flag = checked_flag(F.col(winner))
     by_market = Window.partitionBy(market)
     pick = Window.partitionBy(market).orderBy(
-        F.desc("_flag"), seeded_hash(seed, "winner", F.col(market), F.col(contract)), F.col(contract))
+        F.desc("_flag"), seeded_hash(seed, "winner", F.col(market), F.col(contract)), F.col(contract),
+        *[F.col(c) for c in sorted(contracts.columns) if c not in (market, contract)])
     out = (contracts.withColumn("_flag", flag)
            .withColumn("_sum", F.sum("_flag").over(by_market))
            .withColumn("_pick", F.row_number().over(pick)))

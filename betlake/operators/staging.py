@@ -108,15 +108,15 @@ def stage_feed(feed: DataFrame, caps: Caps = DEFAULT_CAPS) -> DataFrame:
     big = 1 << 62
     cap = F.element_at(F.array(*[F.lit(big if limits[s] is None else limits[s]).cast("bigint") for s in range(4)]),
                        F.col("stratum") + 1)
-    finite = [v for v in limits.values() if v is not None]
-    capped = _first_n(rows, "stratum", ["feed_line"], cap, max(finite))
+    finite = {s: v for s, v in limits.items() if v is not None}
+    capped = _first_n(rows.where(F.col("stratum").isin(*finite)), "stratum", ["feed_line"], cap, max(finite.values()))
+    if len(finite) < len(limits):  # strata without a cap keep every row
+        capped = capped.unionByName(rows.where(~F.col("stratum").isin(*finite)))
     if caps.soccer is not None:
-        # Strata 0 and 1 share the soccer slots, stratum 0 first.  The rows
-        # here are already capped, so this second ranking is small.
-        group = F.when(F.col("stratum") <= 1, F.lit(-1)).otherwise(F.col("stratum"))
-        bound = F.when(F.col("stratum") <= 1, F.lit(caps.soccer)).otherwise(F.lit(big))
-        capped = _first_n(capped.withColumn("_group", group), "_group", ["stratum", "feed_line"], bound,
-                          max(finite)).drop("_group")
+        # Strata 0 and 1 share the soccer slots, stratum 0 first.
+        soccer = _first_n(capped.where("stratum <= 1").withColumn("_group", F.lit(0)), "_group", ["stratum", "feed_line"],
+                          F.lit(caps.soccer), caps.soccer).drop("_group")
+        capped = soccer.unionByName(capped.where("stratum > 1"))
     return _rename(capped)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", app: str = "betlake", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "betlake", shuffle_partitions: int | None = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew-join splitting on.
 
-    ``master=None`` leaves the master to spark-submit or the cluster's defaults.
+    ``master=None`` leaves the master to spark-submit or the cluster's defaults,
+    and ``shuffle_partitions=None`` the number of shuffle partitions.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,6 +40,11 @@ def build_session(master: str | None = "local[*]", app: str = "betlake", shuffle
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder the cluster names, setting one only when unset.
 
@@ -51,7 +59,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="betlake-ckpt-")
     sc.setCheckpointDir(folder)
@@ -78,12 +86,15 @@ def output_root(spark: SparkSession) -> str:
     """Folder for files a job writes (CSV exports, stream sinks).
 
     ``betlake.output.dir`` wins; otherwise a folder under the session's
-    warehouse, which is shared storage on a cluster.
+    warehouse.  On a cluster that must not be a local folder, where each
+    executor would write to its own disk.
     """
     configured = spark.conf.get("betlake.output.dir", None)
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_local(spark) and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise RuntimeError("set betlake.output.dir to a shared folder before running this job")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
     return os.path.join(warehouse, "betlake_files")
@@ -97,20 +108,21 @@ def database(spark: SparkSession, name: str | None = None) -> str:
 
 
 def table_path(spark: SparkSession, table: str, db: str | None = None) -> str:
-    """Folder holding a job table's parquet files."""
+    """Folder below which each write of a job table has a folder of its own."""
     return os.path.join(output_root(spark), "tables", database(spark, db), table)
 
 
 def write_table(df: DataFrame, table: str, db: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a job table with ``df`` and return the table as written.
+    """Replace a job table by ``df`` and return the table as written.
 
-    The files go to an explicit folder and the catalog entry points at it, so a
-    rerun replaces the previous output even when the catalog is not persistent.
+    Every write has a new folder, and the catalog entry moves there once it is
+    complete.  A failed run thus leaves the old table as it was, and results
+    that still read the old files stay valid.
     """
     spark = df.sparkSession
     db_name = database(spark, db)
-    path = table_path(spark, table, db_name)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = os.path.join(table_path(spark, table, db_name), uuid.uuid4().hex)
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
