@@ -35,7 +35,6 @@ LEAST_PAIR_COUNT = 2
 SMOOTHING = 3_000.0
 
 _SLICES = 4_096
-_SLICE_BITS = FILTER_BYTES * 8 // _SLICES
 _END = np.uint64(0x5851F42D4C957F2C)
 _PAIR = np.uint64(1)
 
@@ -92,54 +91,57 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             .repartition(slices.alias("slice")).groupBy(slices.alias("slice"), "key").agg(F.sum("n").alias("n")))
 
 
+def bits_of(keys: np.ndarray, step: np.ndarray | int, slice_bits: int) -> Iterator[np.ndarray]:
+    """The filter's bits that stand for a key at a step; all lie in the key's slice."""
+    h = mix(keys + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    start = (keys >> np.uint64(52)) * np.uint64(slice_bits)
+    for i in range(PROBES):
+        yield start + ((h >> np.uint64(16 * i)) ^ (h * np.uint64(2 * i + 3) >> np.uint64(40))) % np.uint64(slice_bits)
+
+
 class CountFilter:
-    """Reads quantised counts; each key's probes fall into one slice."""
+    """Reads quantised counts back by probing one step after another."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    @staticmethod
-    def places(keys: np.ndarray, step: np.ndarray | int) -> Iterator[np.ndarray]:
-        """The bits, counted from the slice's start, that stand for a key at a step."""
-        h = mix(keys + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        for i in range(PROBES):
-            yield ((h >> np.uint64(16 * i)) ^ (h * np.uint64(2 * i + 3) >> np.uint64(40))) % np.uint64(_SLICE_BITS)
+        self.bits, self.slice_bits = bits, len(bits) * 8 // _SLICES
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        steps, alive, base = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), (keys >> np.uint64(52)) * np.uint64(_SLICE_BITS)
-        step = 1
-        while len(alive):
+        steps, alive = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
+        for step in range(1, len(STEPS) + 1):
             kept = np.ones(len(alive), dtype=bool)
-            for place in self.places(keys[alive], step):
-                at = base[alive] + place
-                kept &= ((self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            for at in bits_of(keys[alive], step, self.slice_bits):
+                kept &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             alive = alive[kept]
+            if not len(alive):
+                break
             steps[alive] = step
-            step += 1
-        return VALUES[np.minimum(steps, len(STEPS))]
+        return VALUES[steps]
 
 
-def build_filter(counts: DataFrame, least: int) -> np.ndarray:
-    """The filter over n-grams of at least ``least`` occurrences; slices are filled where their counts lie."""
+def build_filter(counts: DataFrame, least: int, entries: int) -> np.ndarray:
+    """The filter over n-grams of at least ``least`` occurrences; slices are filled where their counts lie.
+
+    It is as large as its ``entries`` need, and never larger than ``FILTER_BYTES``.
+    """
+    needed = max(512, 1 << int(np.ceil(np.log2(max(1, entries * BITS_PER_ENTRY / _SLICES)))))
+    slice_bits = min(FILTER_BYTES * 8 // _SLICES, needed)
+
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices: dict[int, np.ndarray] = {}
+        bits = np.zeros((_SLICES, slice_bits // 8), dtype=np.uint8)
+        flat, touched = bits.reshape(-1), np.zeros(_SLICES, dtype=bool)
         for batch in batches:
             keys, n = np.asarray(batch.column(0)).view(np.uint64), np.asarray(batch.column(1))
+            touched[keys >> np.uint64(52)] = True
             steps = np.searchsorted(STEPS, n, side="right")
-            order = np.argsort(keys >> np.uint64(52), kind="stable")
-            keys, steps = keys[order], steps[order]
-            cuts = np.flatnonzero(np.diff(keys >> np.uint64(52))) + 1
-            for own, q in zip(np.split(keys, cuts), np.split(steps, cuts)):
-                if len(own):
-                    bits = slices.setdefault(int(own[0] >> np.uint64(52)), np.zeros(_SLICE_BITS // 8, dtype=np.uint8))
-                    each = np.arange(q.sum()) - np.repeat(np.cumsum(q) - q, q) + 1
-                    for place in CountFilter.places(np.repeat(own, q), each):
-                        np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int64()), pa.array([b.tobytes() for b in slices.values()], pa.binary())],
-                                         names=["slice", "bits"])
-
-    bits = np.zeros((_SLICES, _SLICE_BITS // 8), dtype=np.uint8)
-    for row in map_batches(counts.where(F.col("n") >= least).select("key", "n"), filled, "slice bigint, bits binary").toLocalIterator():
+            each = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
+            for at in bits_of(np.repeat(keys, steps), each, slice_bits):
+                np.bitwise_or.at(flat, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        own = np.flatnonzero(touched)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([b.tobytes() for b in bits[own]], pa.binary())], names=["slice", "bits"])
+
+    bits = np.zeros((_SLICES, slice_bits // 8), dtype=np.uint8)
+    kept = counts.where(F.col("n") >= least).select("key", "n")
+    for row in map_batches(kept, filled, "slice bigint, bits binary").collect():
         bits[row["slice"]] |= np.frombuffer(row["bits"], dtype=np.uint8)
     return bits.reshape(-1)
 
@@ -172,7 +174,7 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     order = np.argsort(keys)
     least = fits(entries, FILTER_BYTES * 8 // BITS_PER_ENTRY)
     return LanguageModel(int(of_words["total"].sum()), int(of_words["kinds"].sum()), least, frequent,
-                         keys[order], table["n"].to_numpy()[order], build_filter(counts, least)), words
+                         keys[order], table["n"].to_numpy()[order], build_filter(counts, least, int(entries[sizes["n"] >= least].sum()))), words
 
 
 def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
