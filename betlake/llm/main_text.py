@@ -263,16 +263,21 @@ def training_page(rng: random.Random) -> str:
 _PART = re.compile(r' data-part="(yes|no)"')
 
 
+def known_parts(marked: str) -> tuple[Page, list[str | None]]:
+    """A made-up page and, for each element, whether it is of the article; None for what holds both kinds."""
+    page = parse(_PART.sub("", marked))
+    marks = [m and m[1] for m in (_PART.search(t[0]) for t in re.finditer(r"<([a-z]\w*)[^>]*>", marked) if t[1] not in _INLINE | _VOID | {"html"})]
+    labels: list[str | None] = [None] * len(page.tags)
+    for i in range(1, len(page.tags)):
+        labels[i] = marks[i - 1] or labels[page.parents[i]]
+    return page, labels
+
+
 def train(pages: int = 500, seed: int = 1) -> BoostedTrees:
     """Boosted trees fitted on ``pages`` laid-out pages; containers of both kinds are left out."""
     rng, xs, ys = random.Random(seed), [], []
     for _ in range(pages):
-        marked = training_page(rng)
-        page = parse(_PART.sub("", marked))
-        marks = [m and m[1] for m in (_PART.search(t[0]) for t in re.finditer(r"<([a-z]\w*)[^>]*>", marked) if t[1] not in _INLINE | _VOID | {"html"})]
-        labels = [None] * len(page.tags)
-        for i in range(1, len(page.tags)):
-            labels[i] = marks[i - 1] or labels[page.parents[i]]
+        page, labels = known_parts(training_page(rng))
         chosen = [i for i, label in enumerate(labels) if label]
         xs.append(describe(page)[chosen])
         ys += [labels[i] == "yes" for i in chosen]
