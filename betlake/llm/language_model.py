@@ -91,12 +91,14 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             .repartition(slices.alias("slice")).groupBy(slices.alias("slice"), "key").agg(F.sum("n").alias("n")))
 
 
-def bits_of(keys: np.ndarray, step: np.ndarray | int, slice_bits: int) -> Iterator[np.ndarray]:
-    """The filter's bits that stand for a key at a step; all lie in the key's slice."""
-    h = mix(keys + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    start = (keys >> np.uint64(52)) * np.uint64(slice_bits)
-    for i in range(PROBES):
-        yield start + ((h >> np.uint64(16 * i)) ^ (h * np.uint64(2 * i + 3) >> np.uint64(40))) % np.uint64(slice_bits)
+def step_hashes(keys: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+    return mix(keys + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def bit_of(keys: np.ndarray, hashes: np.ndarray, probe: int, slice_bits: int) -> np.ndarray:
+    """The filter's bit for one probe of a key at a step; it lies in the key's slice.  ``slice_bits`` is a power of two."""
+    place = (hashes >> np.uint64(16 * probe)) ^ (hashes * np.uint64(2 * probe + 3) >> np.uint64(40))
+    return (keys >> np.uint64(52)) * np.uint64(slice_bits) + (place & np.uint64(slice_bits - 1))
 
 
 class CountFilter:
@@ -108,10 +110,11 @@ class CountFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         steps, alive = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
         for step in range(1, len(STEPS) + 1):
-            kept = np.ones(len(alive), dtype=bool)
-            for at in bits_of(keys[alive], step, self.slice_bits):
-                kept &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            alive = alive[kept]
+            own, hashes = keys[alive], step_hashes(keys[alive], step)
+            for probe in range(PROBES):  # most absent keys miss at the first probe
+                at = bit_of(own, hashes, probe, self.slice_bits)
+                hit = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                alive, own, hashes = alive[hit], own[hit], hashes[hit]
             if not len(alive):
                 break
             steps[alive] = step
@@ -134,7 +137,10 @@ def build_filter(counts: DataFrame, least: int, entries: int) -> np.ndarray:
             touched[keys >> np.uint64(52)] = True
             steps = np.searchsorted(STEPS, n, side="right")
             each = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-            for at in bits_of(np.repeat(keys, steps), each, slice_bits):
+            entered = np.repeat(keys, steps)
+            hashes = step_hashes(entered, each)
+            for probe in range(PROBES):
+                at = bit_of(entered, hashes, probe, slice_bits)
                 np.bitwise_or.at(flat, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
         own = np.flatnonzero(touched)
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([b.tobytes() for b in bits[own]], pa.binary())], names=["slice", "bits"])
