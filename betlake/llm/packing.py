@@ -24,7 +24,7 @@ from betlake.llm.storage import map_batches, written
 from betlake.llm.token_counts import byte_letters, read_tokenizer
 
 # Words whose tokens a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 # A lower-cased word's parts, which merge independently of each other.
