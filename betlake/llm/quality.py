@@ -8,6 +8,7 @@ by a logistic curve fitted on labelled texts the dictionaries have not seen.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,19 +82,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on at most ``FIT_TEXTS`` labelled texts of each class, chosen by a hash of their content.
+    """Fit on at most ``FIT_TEXTS`` labelled texts of each class, chosen by a hash.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).  Half of the
     texts train the dictionaries and the other half the logistic curve, which
     keeps the classes' shares among all labelled texts.
     """
     wanted = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    texts = (docs.where("text IS NOT NULL AND octet_length(text) BETWEEN 1 AND %d" % FIT_BYTES).select("doc_id", "text")
-             .join(wanted, "doc_id"))
     shares = {r["quality"]: r["count"] for r in wanted.groupBy("quality").count().collect()}
-    order = F.xxhash64("text")
-    sample = {q: [r["text"].encode() for r in texts.where(F.col("quality") == q).orderBy(order, "text").limit(FIT_TEXTS).collect()]
-              for q in (0, 1)}
+    # Chosen among the labels alone: few enough to copy to every task, so no text is shuffled.
+    first = [wanted.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS) for q in (0, 1)]
+    rows = (docs.where("text IS NOT NULL AND octet_length(text) BETWEEN 1 AND %d" % FIT_BYTES).select("doc_id", "text")
+            .join(F.broadcast(first[0].unionByName(first[1])), "doc_id").select("quality", "text").collect())
+    sample = {q: sorted((r["text"].encode() for r in rows if r["quality"] == q), key=lambda t: (zlib.crc32(t), t)) for q in (0, 1)}
     model = QualityModel(_dictionary(sample[1][::2]), _dictionary(sample[0][::2]), np.zeros(5))
     scorer = model.scorer()
     x = [scorer.features(t) for q in (0, 1) for t in sample[q][1::2]]
