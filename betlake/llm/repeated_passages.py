@@ -62,12 +62,12 @@ def _chosen(hashes: np.ndarray, room: np.ndarray, length: int, target: int) -> n
     return np.flatnonzero((hashes == largest) & (largest > 0))
 
 
-def window_rows(fragments: DataFrame, length: int, target: int, symbols: Symbols) -> DataFrame:
+def window_rows(fragments: DataFrame, length: int, target: int) -> DataFrame:
     """``h1``, ``h2`` and place (``k1``, ``k2``, ``pos``) of the windows to compare at one level."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in chunks(whole):
-                units, rows, _ = symbols(batch.column(3))
+                units, rows, _ = word_symbols(batch.column(3))
                 sizes = np.diff(rows)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 at = np.arange(len(units)) - rows[row]
@@ -85,16 +85,8 @@ def window_rows(fragments: DataFrame, length: int, target: int, symbols: Symbols
     return map_batches(fragments.select("k1", "k2", "first", "text"), found, "h1 bigint, h2 bigint, k1 bigint, k2 bigint, pos bigint")
 
 
-def repeated_places(windows: DataFrame, before: bool = False) -> DataFrame:
-    """Per text (``k1``, ``k2``) the sorted starts ``at`` of its windows that also start elsewhere.
-
-    With ``before``, only those that start in a text with a smaller ``k1``.
-    """
-    if before:
-        first = written(windows.groupBy("h1", "h2").agg(F.min("k1").alias("least"), F.max("k1").alias("most"))
-                        .where("least < most").select("h1", "h2", "least"), "first-windows")
-        return (windows.join(first, ["h1", "h2"]).where("k1 > least")
-                .groupBy(*_KEY).agg(F.array_sort(F.collect_set("pos")).alias("at")))
+def repeated_places(windows: DataFrame) -> DataFrame:
+    """Per text (``k1``, ``k2``) the sorted starts ``at`` of its windows that also start elsewhere."""
     place = F.xxhash64("k1", "k2", "pos")
     # Two numbers per window tell whether all its rows are one place, so a
     # passage of a million documents costs no more than any other.
@@ -133,16 +125,14 @@ def narrowed(fragments: DataFrame, places: DataFrame, length: int, target: int,
     return map_batches(placed, cut, "k1 bigint, k2 bigint, first bigint, text binary")
 
 
-def repeated_windows(texts: DataFrame, length: int, first_length: int = FIRST_LENGTH, symbols: Symbols = word_symbols,
-                     before: bool = False) -> DataFrame:
-    """Per text the starts ``at`` of its windows of ``length`` units that also start elsewhere (``before``: see above)."""
-    fragments, level = texts.select("k1", "k2", F.lit(0).cast("bigint").alias("first"), "text"), min(first_length, length)
+def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Per text the starts ``at`` of its windows of ``length`` words that also start elsewhere."""
+    fragments, level = texts.select("k1", "k2", F.lit(0).cast("bigint").alias("first"), "text"), min(FIRST_LENGTH, length)
     while True:
-        places = written(repeated_places(
-            written(window_rows(fragments, level, length, symbols), "windows"), before and level == length), "repeated-places")
+        places = written(repeated_places(written(window_rows(fragments, level, length), "windows")), "repeated-places")
         if level == length:
             return places
-        fragments = written(narrowed(fragments, places, level, length, symbols), "fragments")
+        fragments = written(narrowed(fragments, places, level, length, word_symbols), "fragments")
         level = min(2 * level, length)
 
 

@@ -1,8 +1,16 @@
 """Removing byte strings that already occurred in an earlier document.
 
-Works like the removal of repeated passages, with bytes in place of words:
-windows repeated at a short length alone are looked at again at twice that
-length.  The document with the smallest id keeps its copy.
+A distributed difference-cover suffix comparison, cut off at the length of a
+match.  Positions not divisible by three are sampled, of those again the ones
+whose next ternary digit is not zero, and so on.  Any two positions reach sampled
+ones by the same small step, so equal strings hold equal sampled strings.
+
+The sparsest sample comes first.  A string's name combines the names of three
+shorter ones.  Names are hashes: they bring equal prefixes together, which is all
+that is asked here, without ranking them in alphabetical order.  Suffixes that
+share their name with no other document are settled.  Around the others, the
+remaining suffixes are merged in level by level, until every position there is
+compared over the full length.
 """
 
 from __future__ import annotations
@@ -14,18 +22,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betlake.llm.hashing import byte_hashes, text_bytes
-from betlake.llm.repeated_passages import repeated_windows, spans
+from betlake.llm.hashing import byte_hashes, chunks, mix, text_bytes
+from betlake.llm.repeated_passages import narrowed, spans
 from betlake.llm.storage import map_batches, written
 
-# Bytes in the first, shortest windows.
-FIRST_LENGTH = 20
+_KEY = ["k1", "k2"]
 
 
 def byte_symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes as units, stored as they are."""
     data, offsets = text_bytes(column)
-    return byte_hashes(data), offsets, data
+    return data, offsets, data
+
+
+def sample(level: int) -> np.ndarray:
+    """For each remainder by ``3**level``, whether such positions are sampled: its ``level`` ternary digits are not zero."""
+    cover = np.ones(1, dtype=bool)
+    for _ in range(level):
+        cover = np.concatenate([np.zeros_like(cover), cover, cover])
+    return cover
+
+
+def names(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Name of the ``length`` symbols from each position on, from triples of shorter names."""
+    have = 1
+    while have < length:
+        last = min(2 * have, length - have)
+        middle, n = (last + 1) // 2, max(0, len(symbols) - last)
+        symbols = mix(mix(symbols[:n] * np.uint64(3) + symbols[middle:middle + n]) * np.uint64(3) + symbols[last:last + n])
+        have += last
+    return symbols
+
+
+def suffixes(fragments: DataFrame, level: int, length: int) -> DataFrame:
+    """Names and places (``k1``, ``k2``, ``pos``) of the sampled suffixes that have ``length`` bytes or more.
+
+    The last level, which decides, has a second name beside the first.
+    """
+    cover = sample(level)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in chunks(whole):
+                data, offsets = text_bytes(batch.column(3))
+                k1, k2, first = (np.asarray(batch.column(i)) for i in range(3))
+                starts = np.maximum(np.diff(offsets) - length + 1, 0)
+                row = np.repeat(np.arange(len(starts)), starts)
+                at = np.arange(len(row)) - (np.cumsum(starts) - starts)[row]
+                taken = cover[(first[row] + at) % len(cover)]
+                row, at = row[taken], at[taken]
+                place, symbols = offsets[row] + at, byte_hashes(data)
+                columns = [names(symbols, length)[place].view(np.int64), k1[row], k2[row], first[row] + at]
+                if not level:
+                    columns.append(names(mix(symbols), length)[place].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["name", "k1", "k2", "pos", "name2"][:len(columns)])
+
+    schema = "name bigint, k1 bigint, k2 bigint, pos bigint" + ("" if level else ", name2 bigint")
+    return map_batches(fragments.select("k1", "k2", "first", "text"), found, schema)
+
+
+def shared_places(rows: DataFrame, later: bool) -> DataFrame:
+    """Per text the sorted starts ``at`` of its suffixes whose name another document has too (``later``: an earlier one)."""
+    name = [c for c in rows.columns if c.startswith("name")]
+    owners = written(rows.groupBy(*name).agg(F.min("k1").alias("least"), F.max("k1").alias("most"))
+                     .where("least < most").select(*name, "least"), "shared-names")
+    shared = rows.join(owners, name)
+    return (shared.where("k1 > least") if later else shared).groupBy(*_KEY).agg(F.array_sort(F.collect_set("pos")).alias("at"))
+
+
+def earlier_places(texts: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """Per text the starts ``at`` of its ``length``-byte strings that also start in a text with a smaller ``k1``.
+
+    ``copies`` are texts that need no looking at.
+    """
+    depth = 0
+    while 2 * 3 ** (depth + 1) <= length + 3 ** depth:  # so that sampled strings keep about half of the length
+        depth += 1
+    fragments = texts.select(*_KEY, F.lit(0).cast("bigint").alias("first"), "text")
+    for level in range(depth, -1, -1):
+        size = length - 3 ** level + 1
+        places = shared_places(suffixes(fragments, level, size), later=not level)
+        if level == depth:
+            places = places.join(copies, _KEY, "left_anti")
+        places = written(places, "shared-places")
+        if level:
+            fragments = written(narrowed(fragments, places, size, length, byte_symbols), "fragments")
+    return places
 
 
 def remove_earlier_strings(docs: DataFrame, length: int) -> DataFrame:
@@ -38,14 +120,22 @@ def remove_earlier_strings(docs: DataFrame, length: int) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("k1"), F.xxhash64("text").alias("k2"))
-    places = written(repeated_windows(keyed, length, FIRST_LENGTH, byte_symbols, before=True), "earlier-places")
+    # A copy of an earlier document goes as a whole, so only the first is compared with other texts.
+    ids = keyed.select(*_KEY, F.xxhash64(F.lit(1), "text").alias("k3"))
+    originals = written(ids.groupBy("k2", "k3").agg(F.min("k1").alias("least"), F.max("k1").alias("most"))
+                        .where("least < most").drop("most"), "copied-texts")
+    copies = written(ids.join(originals, ["k2", "k3"]).where("k1 > least").select(*_KEY).distinct(), "copies")
+    places = written(earlier_places(keyed, copies, length).join(copies.withColumn("copied", F.lit(True)), _KEY, "full_outer"), "earlier-places")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, at in zip(batch.column(1), batch.column(2)):
-                text = text.as_py() or b""
-                lo, hi = spans(np.asarray(at.values), 0, length, len(text)) if at.is_valid and len(at) else ((), ())
+            for text, at, copied in zip(*(batch.column(i) for i in (1, 2, 3))):
+                text, lo, hi = text.as_py() or b"", (), ()
+                if copied.as_py() and len(text) >= length:
+                    lo, hi = (0,), (len(text),)
+                elif at.is_valid and len(at):
+                    lo, hi = spans(np.asarray(at.values), 0, length, len(text))
                 left = b"".join(text[a:b] for a, b in zip([0, *hi], [*lo, len(text)]))
                 rows.append((left, len(text), len(text) - len(left), len(lo)))
             columns = list(zip(*rows)) or [(), (), (), ()]
@@ -53,7 +143,7 @@ def remove_earlier_strings(docs: DataFrame, length: int) -> DataFrame:
                 [batch.column(0), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    placed = keyed.join(places, ["k1", "k2"], "left").select("doc_id", F.col("text").cast("binary"), "at")
+    placed = keyed.join(places, _KEY, "left").select("doc_id", F.col("text").cast("binary"), "at", "copied")
     return map_batches(placed, kept, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 

@@ -94,15 +94,24 @@ def test_repeated_passages_match_brute_force(docs, rows, empty, length):
     assert repeated_passages.remove_repeats(empty, length).count() == 0
 
 
-def test_earlier_strings_match_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("length", [4, 20, 50, 100])
+def test_earlier_strings_match_brute_force(docs, rows, empty, length):
     first, expected = {}, {}
     for i, text, *_ in rows:
         data = (text or "").encode()
-        gone = {j for p in range(len(data) - 49) if first.setdefault(data[p:p + 50], i) < i for j in range(p, p + 50)}
+        gone = {j for p in range(len(data) - length + 1) if first.setdefault(data[p:p + length], i) < i for j in range(p, p + length)}
         expected[i] = (bytes(b for j, b in enumerate(data) if j not in gone), len(data), len(gone), sum(j - 1 not in gone for j in gone))
-    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_strings.remove_earlier_strings(docs, 50).collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_strings.remove_earlier_strings(docs, length).collect()}
     assert got == expected
-    assert repeated_strings.remove_earlier_strings(empty, 50).count() == 0
+    assert repeated_strings.remove_earlier_strings(empty, length).count() == 0
+
+
+@pytest.mark.parametrize("level", [1, 2, 3])
+def test_any_two_positions_reach_the_sample_by_the_same_step(level):
+    cover = repeated_strings.sample(level)
+    n = len(cover)
+    assert n == 3 ** level and cover.sum() == 2 ** level
+    assert all(any(cover[(i + step) % n] and cover[(j + step) % n] for step in range(n)) for i in range(n) for j in range(n))
 
 
 def plain_simhash(text, shingle):
