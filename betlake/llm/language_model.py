@@ -3,12 +3,13 @@
 Counts are quantised to steps that are exact for small counts and grow by a
 tenth for large ones.  An n-gram of step q is entered in the filter q times,
 with 1 to q; probing 1, 2, ... until one is missing gives its step back.  The
-filter has a fixed size, so it can be copied to every worker; where a corpus
-has more n-grams than fit, the rarest are left out, by one threshold.
+filter has a bounded size, so it can be copied to every worker; where a corpus
+has more n-grams than fit, the rarest are looked up by a join with the table of
+all counts.
 
-Beside the model's score, the exact unigram score of each text is computed:
-counts of the most frequent words travel with the filter, and the few tokens
-that are rarer are looked up by a join.
+Beside the model's score, the exact unigram score of each text is computed.
+Exact counts of the most frequent words travel with the filter and serve both
+scores; the few tokens that are rarer are looked up by a join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +123,8 @@ class CountFilter:
         return VALUES[steps]
 
 
-def build_filter(counts: DataFrame, least: int, entries: int) -> np.ndarray:
-    """The filter over n-grams of at least ``least`` occurrences; slices are filled where their counts lie.
+def build_filter(counts: DataFrame, entries: int) -> np.ndarray:
+    """The filter over the n-grams in ``counts``; slices are filled where their counts lie.
 
     It is as large as its ``entries`` need, and never larger than ``FILTER_BYTES``.
     """
@@ -146,8 +148,7 @@ def build_filter(counts: DataFrame, least: int, entries: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([b.tobytes() for b in bits[own]], pa.binary())], names=["slice", "bits"])
 
     bits = np.zeros((_SLICES, slice_bits // 8), dtype=np.uint8)
-    kept = counts.where(F.col("n") >= least).select("key", "n")
-    for row in map_batches(kept, filled, "slice bigint, bits binary").collect():
+    for row in map_batches(counts.select("key", "n"), filled, "slice bigint, bits binary").collect():
         bits[row["slice"]] |= np.frombuffer(row["bits"], dtype=np.uint8)
     return bits.reshape(-1)
 
@@ -156,34 +157,61 @@ def build_filter(counts: DataFrame, least: int, entries: int) -> np.ndarray:
 class LanguageModel:
     tokens: int  # all training tokens
     kinds: int  # distinct ones
-    least: int  # occurrences of the rarest n-grams in the filter
+    least_word: int  # occurrences from which a word is in ``words`` or the filter
+    least_pair: int  # occurrences from which a pair is in the filter
     frequent: int  # occurrences of the rarest words in ``words``
     words: np.ndarray  # keys of frequent words, ascending
     word_counts: np.ndarray
     bits: np.ndarray
 
 
+def _is_pair() -> Column:
+    return F.col("key").bitwiseAND(F.lit(1)) == 1
+
+
+def _least_fitting(sizes: pd.DataFrame, column: str, room: int) -> int:
+    """The lowest count from which on the n-grams in ``sizes`` fit into ``room``; 1 if all do."""
+    falling = sizes.sort_values("fewest", ascending=False)
+    fitting = falling[column].cumsum() <= room
+    if fitting.all():
+        return 1
+    return int(falling["fewest"][fitting].min() if fitting.any() else falling["most"].max() + 1)
+
+
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of all texts in ``docs``, and the table of all words' exact counts."""
-    is_pair = F.col("key").bitwiseAND(F.lit(1)) == 1
-    counts = written(count_ngrams(docs).where(~is_pair | (F.col("n") >= LEAST_PAIR_COUNT)).select("key", "n"), "ngram-counts")
-    words = counts.where(~is_pair)
-    # At most two thousand rows: all counts from a thousand on are grouped.
-    sizes = counts.groupBy(is_pair.alias("pair"), F.least(F.col("n"), F.lit(1_000)).alias("n")).agg(
-        F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total"), F.max("n").alias("most")).toPandas()
-    of_words = sizes[~sizes["pair"]]
-    entries = sizes["kinds"] * np.searchsorted(STEPS, sizes["most"], side="right")
-    fits = lambda kinds, room: next((c for c in range(1, 1_000) if kinds[sizes["n"] >= c].sum() <= room), 1_000)
-    frequent = fits(sizes["kinds"].where(~sizes["pair"], 0), FREQUENT_WORDS)
-    table = words.where(F.col("n") >= frequent).toPandas().astype("int64")
+    """The model of all texts in ``docs``, and the table of all words' and pairs' exact counts."""
+    counts = written(count_ngrams(docs).where(~_is_pair() | (F.col("n") >= LEAST_PAIR_COUNT)).select("key", "n"), "ngram-counts")
+    # A few thousand rows at most: from a thousand on, counts are grouped by tenths.
+    group = F.when(F.col("n") < 1_000, F.col("n")).otherwise(1_000 + F.floor(F.log(F.col("n") / 1_000) / float(np.log(1.1))))
+    sizes = counts.groupBy(_is_pair().alias("pair"), group.alias("group")).agg(
+        F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total"), F.min("n").alias("fewest"), F.max("n").alias("most")).toPandas()
+    sizes["entries"] = sizes["kinds"] * np.searchsorted(STEPS, sizes["most"], side="right")
+    of_words, of_pairs = sizes[~sizes["pair"].astype(bool)], sizes[sizes["pair"].astype(bool)]
+    frequent = _least_fitting(of_words, "kinds", FREQUENT_WORDS)
+    table = counts.where(~_is_pair() & (F.col("n") >= frequent)).toPandas().astype("int64")
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    least = fits(entries, FILTER_BYTES * 8 // BITS_PER_ENTRY)
-    return LanguageModel(int(of_words["total"].sum()), int(of_words["kinds"].sum()), least, frequent,
-                         keys[order], table["n"].to_numpy()[order], build_filter(counts, least, int(entries[sizes["n"] >= least].sum()))), words
+
+    # Words come first, since each pair's chance needs the counts of two.
+    room = FILTER_BYTES * 8 // BITS_PER_ENTRY
+    other_words = of_words[of_words["fewest"] < frequent]
+    least_word = min(frequent, _least_fitting(other_words, "entries", room))
+    entries = int(other_words["entries"][other_words["fewest"] >= least_word].sum())
+    least_pair = _least_fitting(of_pairs, "entries", room - entries)
+    entries += int(of_pairs["entries"][of_pairs["fewest"] >= least_pair].sum())
+    kept = F.when(_is_pair(), F.col("n") >= least_pair).otherwise((F.col("n") >= least_word) & (F.col("n") < frequent))
+    return LanguageModel(int(of_words["total"].sum()), int(of_words["kinds"].sum()), least_word, least_pair, frequent,
+                         keys[order], table["n"].to_numpy()[order], build_filter(counts.where(kept), entries)), counts
+
+
+def _lists(mask: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
+    """For each text, a list of structs of its tokens in ``mask``."""
+    ends = np.concatenate([[0], np.cumsum(mask)])[rows]
+    values = [pa.array(c[mask].view(np.int64) if c.dtype == np.uint64 else c[mask]) for c in columns.values()]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, names=list(columns)))
 
 
-def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, both log10 probabilities.
 
     A null or empty text is its end token alone.  Repeated rows are scored once
@@ -195,18 +223,27 @@ def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
         lm = shared.value
         filter_ = CountFilter(lm.bits)
         room = lm.tokens + lm.kinds + 1
+        # What the filter reads below these values is for the table of counts to tell.
+        sure_word, sure_pair = (VALUES[np.searchsorted(STEPS, n, side="right")] if n > 1 else 0.0 for n in (lm.least_word, lm.least_pair))
         for whole in batches:
             for batch in chunks(whole):
                 tokens, pairs, rows = ngrams(batch)
+                before = np.arange(len(tokens)) - 1
+                before[rows[:-1]] = rows[1:] - 1  # a text's end also comes before its first word
                 kinds, which = np.unique(tokens, return_inverse=True)
                 at = np.minimum(np.searchsorted(lm.words, kinds), max(0, len(lm.words) - 1))
                 exact = np.where(lm.words[at] == kinds, lm.word_counts[at], 0) if len(lm.words) else np.zeros(len(kinds), dtype=np.int64)
-                alone = filter_.counts(kinds)[which]
+                found = exact.astype(np.float64)
+                found[exact == 0] = filter_.counts(kinds[exact == 0])
+                open_kinds = (exact == 0) & (found < sure_word)
+                alone, open_word = np.where(open_kinds, 0.0, found)[which], open_kinds[which]
                 pair_kinds, which_pair = np.unique(pairs, return_inverse=True)
-                together = filter_.counts(pair_kinds)[which_pair]
-                context = np.concatenate([[0.0], alone[:-1]])
-                context[rows[:-1]] = filter_.counts(np.array([_END & ~_PAIR]))[0]
-                chance = (np.minimum(together, context) + SMOOTHING * (alone + 1) / room) / (context + SMOOTHING)
+                found = filter_.counts(pair_kinds)
+                together, open_pair = np.where(found < sure_pair, 0.0, found)[which_pair], (found < sure_pair)[which_pair]
+                context, open_context = alone[before], open_word[before]
+                later = open_word | open_context
+                smooth = SMOOTHING * (alone + 1) / room
+                chance = np.where(later, 1.0, (np.minimum(together, context) + smooth) / (context + SMOOTHING))
                 counts = exact[which]
                 total = lambda x: np.add.reduceat(x, rows[:-1])
                 rare = counts == 0
@@ -214,19 +251,46 @@ def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.diff(rows)), pa.array(total((~rare).astype(np.int64))), pa.array(total(np.log10(counts + 1.0))),
                      pa.array(total(np.log10(chance))),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "known", "logs", "score", "rare"])
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens[rare].view(np.int64))),
+                     _lists(open_pair & ~later, rows, pair=pairs, smooth=smooth),
+                     # A pair's key stands in for words already known, as no word has it.
+                     _lists(later, rows, pair=pairs, word=np.where(open_word, tokens, pairs), before=np.where(open_context, tokens[before], pairs),
+                            together=together, alone=alone, context=context)],
+                    names=["doc_id", "n_tokens", "known", "logs", "score", "rare", "open_pairs", "open_words"])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     first = written(map_batches(
-        docs.select("doc_id", "text"), scored, f"doc_id {doc_type}, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>")
+        docs.select("doc_id", "text"), scored,
+        f"doc_id {doc_type}, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>, open_pairs array<struct<pair:bigint,smooth:double>>, "
+        "open_words array<struct<pair:bigint,word:bigint,before:bigint,together:double,alone:double,context:double>>")
         .withColumn("row", F.monotonically_increasing_id()), "first-scores")
-    rare = (first.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < model.frequent), "key")
+    rare = (first.select("row", F.explode("rare").alias("key")).join(counts.where(~_is_pair() & (F.col("n") < model.frequent)), "key")
             .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
     added = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return first.drop("rare").join(rare, "row", "left").select(
+    scores = first.drop("rare", "open_pairs", "open_words").join(rare, "row", "left").withColumn("more_score", F.lit(0.0))
+    if model.least_word > 1 or model.least_pair > 1:
+        scores = scores.drop("more_score").join(_open_scores(first, model, counts), "row", "left")
+    return scores.select(
         "doc_id", "n_tokens", added("known", "more").alias("n_known"),
-        (added("logs", "more_logs") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"), "score")
+        (added("logs", "more_logs") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
+        added("score", "more_score").alias("score"))
+
+
+def _open_scores(first: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Per ``row`` of ``first``, what n-grams too rare for the filter add to its score."""
+    asked = first.select("row", F.inline("open_pairs")).select("row", "pair", F.lit(0.0).alias("together"), "smooth", F.lit(0.0).alias("settled"))
+    if model.least_word > 1:
+        words = counts.where(~_is_pair() & (F.col("n") < model.least_word))
+        count = lambda known, looked_up: F.col(known) + F.coalesce(F.col(looked_up), F.lit(0))
+        smooth = SMOOTHING * (count("alone", "n_word") + 1) / float(model.tokens + model.kinds + 1)
+        asked = asked.union(
+            first.select("row", F.inline("open_words"))
+            .join(words.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left")
+            .join(words.select(F.col("key").alias("before"), F.col("n").alias("n_before")), "before", "left")
+            .select("row", "pair", "together", smooth.alias("smooth"), F.log10(smooth / (count("context", "n_before") + SMOOTHING)).alias("settled")))
+    pairs = counts.where(_is_pair() & (F.col("n") < model.least_pair)).select(F.col("key").alias("pair"), "n")
+    seen = F.col("together") + F.coalesce(F.col("n"), F.lit(0))
+    return asked.join(pairs, "pair", "left").groupBy("row").agg(F.sum(F.col("settled") + F.log10(1 + seen / F.col("smooth"))).alias("more_score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -237,7 +301,7 @@ def held_out(doc_id: Column) -> Column:
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    model, words = train(docs.where(~held_out(F.col("doc_id"))))
-    return score(docs, model, words).select(
+    model, counts = train(docs.where(~held_out(F.col("doc_id"))))
+    return score(docs, model, counts).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -83,6 +83,27 @@ def test_unigram_scores_are_exact_and_the_model_knows_its_texts(docs, rows, empt
     assert language_model.score(empty, model, known).count() == 0
 
 
+@pytest.mark.parametrize("bits, words_fit, pairs_fit", [(100, True, True), (400, True, False), (3_200, False, False)])
+def test_no_pair_or_word_is_too_rare_for_the_score(monkeypatch, docs, rows, bits, words_fit, pairs_fit):
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 1 << 19)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", bits)
+    monkeypatch.setattr(language_model, "SMOOTHING", 3.0)  # so that a single pair shows
+    trained = [r for r in rows if r[0] % 3]
+    model, counts = language_model.train(docs.where("doc_id % 3 > 0"))
+    assert (model.least_word == 1, model.least_pair == 1) == (words_fit, pairs_fit)
+    got = {r.doc_id: r.score for r in language_model.score(docs, model, counts).collect()}
+    tokens = {i: [None, *(t or "").encode().lower().split(), None] for i, t, *_ in rows}
+    alone = collections.Counter(t for i, *_ in trained for t in tokens[i][1:])
+    together = collections.Counter(p for i, *_ in trained for p in zip(tokens[i], tokens[i][1:]))
+    together = collections.Counter({p: n for p, n in together.items() if n >= language_model.LEAST_PAIR_COUNT})
+    room, weight = sum(alone.values()) + len(alone) + 1, language_model.SMOOTHING
+    # The filter keeps counts up to 20 exactly and larger ones within a twentieth.
+    for i, ts in tokens.items():
+        expected = sum(math.log10((together[a, b] + weight * (alone[b] + 1) / room) / (alone[a] + weight)) for a, b in zip(ts, ts[1:]))
+        assert math.isclose(got[i], expected, abs_tol=0.03 * len(ts))
+
+
 @pytest.mark.parametrize("length", [5, 9, 35])
 def test_repeated_passages_match_brute_force(docs, rows, empty, length):
     texts = {i: (t or "").encode().split() for i, t, *_ in rows}
