@@ -31,8 +31,6 @@ BITS_PER_ENTRY = 10
 PROBES = 4
 # Words whose exact counts are copied to every worker.
 FREQUENT_WORDS = 500_000
-# Pairs seen less often are left to the smoothing.
-LEAST_PAIR_COUNT = 2
 # How many observations the unigram estimate weighs beside a context's own.
 SMOOTHING = 3_000.0
 
@@ -180,7 +178,7 @@ def _least_fitting(sizes: pd.DataFrame, column: str, room: int) -> int:
 
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of all texts in ``docs``, and the table of all words' and pairs' exact counts."""
-    counts = written(count_ngrams(docs).where(~_is_pair() | (F.col("n") >= LEAST_PAIR_COUNT)).select("key", "n"), "ngram-counts")
+    counts = written(count_ngrams(docs).select("key", "n"), "ngram-counts")
     # A few thousand rows at most: from a thousand on, counts are grouped by tenths.
     group = F.when(F.col("n") < 1_000, F.col("n")).otherwise(1_000 + F.floor(F.log(F.col("n") / 1_000) / float(np.log(1.1))))
     sizes = counts.groupBy(_is_pair().alias("pair"), group.alias("group")).agg(

@@ -96,7 +96,6 @@ def test_no_pair_or_word_is_too_rare_for_the_score(monkeypatch, docs, rows, bits
     tokens = {i: [None, *(t or "").encode().lower().split(), None] for i, t, *_ in rows}
     alone = collections.Counter(t for i, *_ in trained for t in tokens[i][1:])
     together = collections.Counter(p for i, *_ in trained for p in zip(tokens[i], tokens[i][1:]))
-    together = collections.Counter({p: n for p, n in together.items() if n >= language_model.LEAST_PAIR_COUNT})
     room, weight = sum(alone.values()) + len(alone) + 1, language_model.SMOOTHING
     # The filter keeps counts up to 20 exactly and larger ones within a twentieth.
     for i, ts in tokens.items():
