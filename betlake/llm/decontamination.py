@@ -20,8 +20,9 @@ from betlake.llm.storage import written
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Similar texts differ in about 10 of 64 bits at that similarity, rarely in more than 15.
-RADIUS = 15
+# Similar texts differ in about 10 of 64 bits at that similarity, and in more
+# than 24 about once in a million pairs; unrelated ones differ in about 32.
+RADIUS = 24
 _BLOCKS = RADIUS + 1
 _BLOCK_BITS = 64 // _BLOCKS
 

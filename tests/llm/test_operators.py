@@ -181,6 +181,14 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark, empty):
     assert decontamination.find_items(empty, items).count() == 0 and decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_every_item_with_one_changed_word_is_found(spark):
+    rng = random.Random(8)
+    items = [(i, words(rng, 50, 10_000)) for i in range(400)]
+    changed = [(i, " ".join(w if at != 25 else "other" for at, w in enumerate(text.split()))) for i, text in items]
+    found = decontamination.find_items(spark.createDataFrame(changed, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(400)]
+
+
 def test_fingerprints_follow_the_text(docs, rows, empty):
     got = {r.doc_id: r for r in spot_signatures.compare_edited(docs).collect()}
     assert len(got) == len(rows)
