@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from betlake.session import ensure_checkpoint_dir
@@ -31,10 +31,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow`` on executors that may not have this package installed: it is sent to them once."""
-    context = df.sparkSession.sparkContext
+def send_package(spark: SparkSession) -> None:
+    """Send this package, once, to executors that may not have it installed."""
+    context = spark.sparkContext
     if context.applicationId not in _sent:
         root = Path(__file__).resolve().parents[1]
         archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="betlake-package-")), "betlake.zip")
@@ -43,4 +42,10 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
                 z.write(file, file.relative_to(root.parent))
         context.addPyFile(archive)
         _sent.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` on executors that may not have this package installed."""
+    send_package(df.sparkSession)
     return df.mapInArrow(function, schema)
