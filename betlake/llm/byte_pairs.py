@@ -33,8 +33,8 @@ from betlake.llm.storage import map_batches
 from betlake.llm.token_counts import PRE_TOKENS, SETTLED
 
 # Transitions kept before the transducer starts afresh, and pieces whose tokens a worker remembers.
-TRANSITIONS = 1_000_000
-REMEMBERED = 300_000
+TRANSITIONS = 500_000
+REMEMBERED = 200_000
 REMEMBERED_BYTES = 64
 
 # Tokens decoded at once.
@@ -241,6 +241,28 @@ def parse_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of batches of ``doc_id`` and text."""
+    encoder = _encoder(ranks)
+    for batch in batches:
+        for part in chunks(batch):
+            ids = [encoder.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in part.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id`` and ``ids`` with their ``text``."""
+    tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
+    for batch in batches:
+        for part in chunks(batch, "ids"):
+            texts = []
+            for ids in part.column(1):
+                ids = np.frombuffer(ids.as_py() or b"", dtype="<u4")
+                blocks = (b"".join(map(tokens.__getitem__, ids[i:i + BLOCK].tolist())) for i in range(0, len(ids), BLOCK))
+                texts.append("".join(decode_stream(blocks)))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+
+
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``ids``, its text's tokens as little-endian unsigned 32-bit integers.
 
@@ -248,31 +270,22 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     Repeated rows give repeated results, other columns are ignored, and an
     empty table gives none.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
-        for batch in batches:
-            for part in chunks(batch):
-                ids = [encoder.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in part.column(1).cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), lambda batches: encode_batches(batches, ranks), f"doc_id {doc_type}, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with the ``text`` of its ``ids``; no or null ids give an empty text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
-        for batch in batches:
-            for part in chunks(batch, "ids"):
-                texts = []
-                for ids in part.column(1):
-                    ids = np.frombuffer(ids.as_py() or b"", dtype="<u4")
-                    blocks = (b"".join(map(tokens.__getitem__, ids[i:i + BLOCK].tolist())) for i in range(0, len(ids), BLOCK))
-                    texts.append("".join(decode_stream(blocks)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
-
     doc_type = encoded.schema["doc_id"].dataType.simpleString()
-    return map_batches(encoded.select("doc_id", "ids"), run, f"doc_id {doc_type}, ids binary, text string")
+    return map_batches(encoded.select("doc_id", "ids"), lambda batches: decode_batches(batches, ranks),
+                       f"doc_id {doc_type}, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, so each task needs a single Python worker."""
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), lambda batches: decode_batches(encode_batches(batches, ranks), ranks),
+                       f"doc_id {doc_type}, ids binary, text string")
 
 
 def read_ranks(name: str, folder: str | None = None) -> bytes:
@@ -284,6 +297,6 @@ def read_ranks(name: str, folder: str | None = None) -> bytes:
 def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's tokens under the multilingual vocabulary, and of the text they decode to."""
     ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
-    decoded = decode(encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks), ranks)
+    decoded = round_trip(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

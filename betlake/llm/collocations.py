@@ -149,7 +149,7 @@ def word_codes(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.
     """Words of the texts, their codes (positive), and whether each is followed by another one in the same piece."""
     words = find_words(texts, GAPS)
     data, offsets = text_bytes(langs)
-    lang = run_hashes(byte_hashes(data), offsets[:-1], offsets[1:])
+    lang = mix(run_hashes(byte_hashes(data), offsets[:-1], offsets[1:]) + np.uint64(1))  # unlike the word of the same letters
     row = words.row_of_word()
     codes = (mix(words.hashes(lower=True) ^ lang[row]) >> np.uint64(1)).view(np.int64)
     piece = np.cumsum(PIECE_ENDS[words.data])[words.starts] if len(row) else row

@@ -32,6 +32,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks):
     docs = spark.createDataFrame([(i, t, b"x") for i, t in enumerate(texts)], "doc_id int, text string, ids binary").repartition(3)
     got = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()}
     assert got == {i: (library.encode_ordinary(t or ""), t or "") for i, t in enumerate(texts)}
+    assert {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in byte_pairs.round_trip(docs, ranks).collect()} == got
     assert byte_pairs.decode(byte_pairs.encode(docs.limit(0), ranks), ranks).count() == 0
 
 

@@ -40,10 +40,10 @@ def plain_phrases(rows, least, share, top):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(9)
-    words = ["the", "The", "of", "New", "york", "é", "中文", "a-b", "x"] + [f"w{i}" for i in range(30)]
+    words = ["the", "The", "en", "New", "york", "é", "中文", "a-b", "x"] + [f"w{i}" for i in range(30)]
     def text(n):
         return "".join(rng.choice(words[:rng.choice([4, 9, 39])]) + rng.choice([" ", " ", " ", "  ", "\t", ", ", "\n", ".", " "]) for _ in range(n))
-    texts = [text(rng.randint(0, 90)) for _ in range(150)] + [None, "", " \n", "one", "the of " * 400, text(3000), "New York city. " * 20]
+    texts = [text(rng.randint(0, 90)) for _ in range(150)] + [None, "", " \n", "one", "the en " * 400, text(3000), "New York city. " * 20]
     return [(i, rng.choice(["en", "en", "en", "fr", "", None]), t, i, None) for i, t in enumerate(texts + texts[:9])]
 
 
