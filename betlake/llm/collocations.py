@@ -2,7 +2,7 @@
 
 Sequences of words are counted in weighted acyclic automata: a state stands
 for the words read so far, a transition for the next word, and a state's
-weight is how often its sequence occurs.  Each shard of about a million words
+weight is how often its sequence occurs.  Each shard of half a million words
 sorts its sequences and builds an automaton, which is cut into ranges of first
 words.  The automata of a range are united and their weights summed; what is
 too rare to matter falls away.  The counts of a phrase's parts are then looked
@@ -26,8 +26,8 @@ from betlake.llm.hashing import Words, byte_hashes, chunks, find_words, mix, run
 from betlake.llm.storage import map_batches, send_package, written
 
 # Words of a shard, and occurrences that a range of first words should hold.
-SHARD_WORDS = 1 << 20
-RANGE_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
+RANGE_WORDS = 1 << 19
 
 PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
