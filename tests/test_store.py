@@ -19,6 +19,17 @@ def tables(spark):
     return store_tables(spark, data_dir("sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def clean(tables):
+    return refresh.cascade_clean(tables)
+
+
+def assert_store_holds(spark, url, tables):
+    for name, df in tables.items():
+        stored = jdbc.jdbc_query(spark, url, f'SELECT * FROM "{STORE_TARGETS[name]}"')
+        assert stored.exceptAll(df).count() == 0 and stored.count() == df.count()
+
+
 def test_quarantine_split_covers_every_row(spark):
     out = {r.table_name: r for r in io_jobs.store_quarantine_split(spark, data_dir("odd")).collect()}
     for name, df in store_tables(spark, data_dir("odd")).items():
@@ -34,8 +45,7 @@ def test_refresh_refuses_dirty_store(spark, tables):
         jdbc.jdbc_row_count(spark, url, "event")
 
 
-def test_cascade_clean_passes_every_check_and_loads(spark, tables):
-    clean = refresh.cascade_clean(tables)
+def test_cascade_clean_passes_every_check_and_loads(spark, clean):
     assert quality.primary_key_violations(clean).count() == 0
     assert quality.foreign_key_violations(clean).count() == 0
     assert quality.column_violations(clean).count() == 0
@@ -46,19 +56,27 @@ def test_cascade_clean_passes_every_check_and_loads(spark, tables):
         assert jdbc.jdbc_row_count(spark, url, STORE_TARGETS[name]) == df.count()
 
 
-def test_stopped_refresh_resumes_to_the_same_database(spark, tables):
-    clean = refresh.cascade_clean(tables)
+def test_refresh_stopped_anywhere_ends_as_if_run_once(spark, clean):
+    """Over an older load, with children whose parents change, and stopped at the first, a middle and the last table."""
     url = jdbc.in_process_url("resume_" + uuid.uuid4().hex[:6])
-    first = refresh.resumable_refresh(clean, url, "r1", stop_after=3).collect()
-    assert len(first) == 3
-    second = {r.table_name: r for r in refresh.resumable_refresh(clean, url, "r1").collect()}
-    assert [second[r.table_name].loaded_now for r in first] == [False] * 3
-    assert sum(r.loaded_now for r in second.values()) == 6
-    for name, df in clean.items():
-        target = STORE_TARGETS[name]
-        assert second[target].rows_in_database == df.count()
-        stored = jdbc.jdbc_query(spark, url, f'SELECT * FROM "{target}"')
-        assert stored.exceptAll(df).count() == 0
+    older = clean | {"countries": clean["countries"].withColumn("name", F.lit("old")), "store_trades": clean["store_trades"].limit(0)}
+    for stop in (0, 5, 8):
+        assert refresh.replace_store(older, url) == refresh.LOAD_ORDER
+        loads = []
+
+        def load(df, url, table, batch_size):
+            loads.append(table)
+            jdbc.load_once(df.limit(3) if len(loads) > stop else df, url, table, batch_size)
+            if len(loads) > stop:
+                raise InterruptedError
+
+        with pytest.raises(InterruptedError):
+            refresh.replace_store(clean, url, load=load)
+        assert refresh.replace_store(clean, url) == refresh.LOAD_ORDER[stop:]
+        assert_store_holds(spark, url, clean)
+        assert refresh.replace_store(clean, url) == []
+    with pytest.raises(Exception, match="foreign key"), jdbc.connected(spark, url) as connection:
+        jdbc.execute(connection, 'DELETE FROM "country"')
 
 
 def test_upsert_replaces_matching_keys_and_is_idempotent(spark):
