@@ -18,6 +18,11 @@ STORE_CONTRACTS = "store_contracts"
 STORE_BETS = "store_bets"
 STORE_TRADES = "store_trades"
 
+# Columns of the feed as it is delivered, without line numbers.
+FEED_COLUMNS = """sports_id int, event_id bigint, settled_date string, full_description string, scheduled_off string, event string,
+    dt_actual_off string, selection_id bigint, selection string, odds double, number_bets int, volume_matched double,
+    latest_taken string, first_taken string, win_flag int, in_play string"""
+
 INPUT_TABLES = [FEED, ACCOUNTS, KYC_DOCUMENTS, COUNTRIES, LOCALE_QUOTAS, CATEGORIES,
                 STORE_EVENTS, STORE_MARKETS, STORE_CONTRACTS, STORE_BETS, STORE_TRADES]
 
