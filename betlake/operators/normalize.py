@@ -77,13 +77,21 @@ def event_category_mode(staged: DataFrame) -> DataFrame:
         F.coalesce((F.size("_ballots") > 1) & (second["neg_votes"] == top["neg_votes"]), F.lit(False)).alias("tied"))
 
 
+def event_values(staged: DataFrame) -> DataFrame:
+    """Name, time span and most voted category of every staged event."""
+    return _ranked_votes(staged).select(
+        F.col("event").alias("name"), F.col("first_start").alias("startTime"), F.col("last_end").alias("endTime"),
+        F.try_element_at(F.col("_ballots"), F.lit(1))["category"].alias("category"))
+
+
+def number_events(events: DataFrame, after: int = 0) -> DataFrame:
+    """Events with surrogate ids in name order, from ``after + 1``."""
+    return dense_ids(events, ["name"], id_col="id", start=after + 1).select("id", "name", "startTime", "endTime", "category")
+
+
 def build_events(staged: DataFrame) -> DataFrame:
     """Event table: surrogate id in name order, time span and most voted category."""
-    events = _ranked_votes(staged).select(
-        "event", F.col("first_start").alias("startTime"), F.col("last_end").alias("endTime"),
-        F.try_element_at(F.col("_ballots"), F.lit(1))["category"].alias("category"))
-    numbered = dense_ids(events, ["event"], id_col="id")
-    return numbered.select("id", F.col("event").alias("name"), "startTime", "endTime", "category")
+    return number_events(event_values(staged))
 
 
 def market_name_concat(staged: DataFrame, separator: str = "") -> DataFrame:
