@@ -1,18 +1,22 @@
 """Near-duplicate documents by SimHash fingerprints within a few bits of each other.
 
-Distinct fingerprints are partitioned by a vantage-point tree: each node holds
+Distinct fingerprints are partitioned by vantage-point trees: each node holds
 a fingerprint and a radius, and sends fingerprints to the side their Hamming
-distance to it puts them on.  The triangle inequality bounds where a neighbour
-within ``bits`` can lie, so a fingerprint is compared with its own leaf and,
-if it lies close to a boundary, also visits the leaves behind it.  The pairs
-found are exact.  Leaves report just enough links to keep their groups
-connected, never all pairs of a group.
+distance to it puts them on.  Unrelated fingerprints all lie about 32 bits
+apart, so a tree over all bits would prune nothing.  Each tree therefore
+measures distance over some of the bits only, chosen so that any two
+fingerprints within ``bits`` agree wholly in the bits of at least one tree.
+There their distance is 0, the triangle inequality leaves no way apart, and
+each fingerprint goes to a single leaf per tree.  The pairs found are exact.
+Leaves report just enough links to keep their groups connected, never all
+pairs of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,11 +28,14 @@ from pyspark.sql import functions as F
 from betlake.llm.storage import map_batches, written
 from betlake.operators.graph import component_roots
 
-# Fingerprints from which the tree is drawn.  Only the balance of the leaves
-# depends on them; every fingerprint is routed and compared.
-TREE_SAMPLE = 20_000
-# Fingerprints that a task compares its visitors with at a time.
-LEAF_SIZE = 8_192
+# Fingerprints that a task holds at once, and those that it compares each with.
+LEAF_SIZE = 1 << 16
+CELL_SIZE = 1 << 10
+# Sampled fingerprints per leaf from which trees are drawn.  Only the balance
+# of the leaves depends on them; every fingerprint is routed and compared.
+SAMPLED = 64
+# Unrelated fingerprints that may share all bits of a tree before more trees over more bits are used.
+SHARED = 2_048
 
 _SEED = 42
 
@@ -65,6 +72,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 class Node:
     """Inner node: fingerprints within ``radius`` of ``point`` go to ``near``.  Leaf: a number and its blocks."""
 
+    mask: np.uint64
     point: np.uint64 = np.uint64(0)
     radius: int = 0
     near: Node | None = None
@@ -73,51 +81,69 @@ class Node:
     blocks: int = 1
 
 
-def grow_tree(sample: np.ndarray, total: int, bits: int) -> Node:
-    """A tree over ``sample`` whose leaves hold about ``LEAF_SIZE`` of ``total`` fingerprints."""
-    rng, leaves = np.random.default_rng(0), 0
+def agreeing_bits(total: int, bits: int) -> list[np.uint64]:
+    """Masks such that two fingerprints at most ``bits`` apart agree in at least one.
+
+    Of ``bits + spare`` blocks of bits at least ``spare`` hold no difference,
+    so the masks are all choices of ``spare`` blocks.
+    """
+    for spare in range(1, 65 - bits):
+        edges = [64 * i // (bits + spare) for i in range(bits + spare + 1)]
+        masks = [sum(blocks) for blocks in combinations([(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])], spare)]
+        if total <= SHARED << min(m.bit_count() for m in masks):
+            break
+    return [np.uint64(m) for m in masks]
+
+
+def grow_tree(sample: np.ndarray, total: int, mask: np.uint64, size: int, leaf: int = 0) -> Node:
+    """A tree over ``sample`` whose leaves, numbered from ``leaf``, hold about ``size`` of ``total`` fingerprints."""
+    rng = np.random.default_rng(0)
 
     def grow(points: np.ndarray) -> Node:
-        nonlocal leaves
+        nonlocal leaf
         expected = len(points) * total / max(1, len(sample))
         best = None
-        if expected > LEAF_SIZE and len(points) >= 32:
+        if expected > size and len(points) >= 8:
             for point in rng.choice(points, 8):
-                distances = np.bitwise_count(points ^ point)
-                radius = int(np.median(distances)) - 1
-                near = float(np.mean(distances <= radius))
-                both = float(np.mean(np.abs(distances.astype(int) - radius) <= bits))
-                if 0.1 < near < 0.9 and both < 0.9 and (best is None or both < best[0]):
-                    best = both, point, radius, distances <= radius
-        if best is None:  # small enough, or so dense that splitting would send everything both ways
-            leaves += 1
-            return Node(leaf=leaves - 1, blocks=max(1, -int(-expected // LEAF_SIZE)))
-        return Node(best[1], best[2], grow(points[best[3]]), grow(points[~best[3]]))
+                distances = np.bitwise_count((points ^ point) & mask)
+                for radius in {int(np.median(distances)), int(np.median(distances)) - 1}:
+                    uneven = abs(float(np.mean(distances <= radius)) - 0.5)
+                    if uneven < 0.5 and (best is None or uneven < best[0]):
+                        best = uneven, point, radius, distances <= radius
+        if best is None:  # small enough, or all alike in the tree's bits
+            leaf += 1
+            return Node(mask, leaf=leaf - 1, blocks=max(1, -int(-expected // size)))
+        return Node(mask, best[1], best[2], grow(points[best[3]]), grow(points[~best[3]]))
 
     return grow(sample)
 
 
-def route(node: Node, fps: np.ndarray, home: np.ndarray, bits: int) -> Iterator[tuple[Node, np.ndarray, np.ndarray]]:
-    """The leaves that fingerprints belong to (``home``) or visit.
-
-    Of two neighbours on different sides the outer one visits the inner side,
-    so each pair meets at the inner one's leaf.
-    """
+def route(node: Node, fps: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
+    """The leaves that fingerprints belong to."""
     if node.near is None:
-        yield node, fps, home
+        yield node, fps
         return
-    distance = np.bitwise_count(fps ^ node.point).astype(np.int16)
-    inside = distance <= node.radius
-    near = inside | (distance <= node.radius + bits)
-    far = np.where(home, ~inside, distance > node.radius - bits)
-    if near.any():
-        yield from route(node.near, fps[near], (home & inside)[near], bits)
-    if far.any():
-        yield from route(node.far, fps[far], home[far], bits)
+    inside = np.bitwise_count((fps ^ node.point) & node.mask) <= node.radius
+    for side, there in ((node.near, inside), (node.far, ~inside)):
+        if there.any():
+            yield from route(side, fps[there])
 
 
 class Leaf:
-    """Fingerprints of one leaf, and which of them are known to be connected."""
+    """Fingerprints of one leaf, divided further by a tree over the same bits."""
+
+    def __init__(self, fps: np.ndarray, mask: np.uint64, bits: int):
+        self.fps, self.tree = fps, grow_tree(fps, len(fps), mask, CELL_SIZE)
+        self.cells = {node.leaf: Cell(there, bits) for node, there in route(self.tree, fps)}
+
+    def links(self, visitors: np.ndarray) -> Iterator[tuple[int, int]]:
+        for node, there in route(self.tree, visitors):
+            if node.leaf in self.cells:
+                yield from self.cells[node.leaf].links(there)
+
+
+class Cell:
+    """Fingerprints that are compared with each other, and which of them are known to be connected."""
 
     def __init__(self, fps: np.ndarray, bits: int):
         self.fps, self.bits, self.labels = fps, bits, np.arange(len(fps))
@@ -144,49 +170,57 @@ def near_links(distinct: DataFrame, bits: int) -> DataFrame:
     """Links ``src``, ``dst`` between fingerprints at most ``bits`` apart that connect all such pairs."""
     distinct = distinct.select("fp")
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("fp"), "fp").limit(TREE_SAMPLE).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
-    tree = grow_tree(sample, total, bits)
+    wanted = SAMPLED * (total // LEAF_SIZE + 1)
+    sample = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(max(1, total // wanted))) == 0).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
+    trees, leaves = [], []
+    for mask in agreeing_bits(total, bits):
+        trees.append(grow_tree(sample, total, mask, LEAF_SIZE, len(leaves)))
+        leaves += _leaves(trees[-1])
+    masks = [leaf.mask for leaf in leaves]
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.asarray(batch.column(0)).view(np.uint64)
-            for node, there, home in route(tree, fps, np.ones(len(fps), dtype=bool), bits):
+            for node, there in (found for tree in trees for found in route(tree, fps)):
                 own = (there % np.uint64(node.blocks)).astype(np.int64)
                 for b in range(node.blocks):  # a member of one block visits those after it
-                    goes = np.where(home, own <= b, True)
+                    goes = own <= b
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(goes.sum(), node.leaf)), pa.array(np.full(goes.sum(), b)),
-                         pa.array(~(home & (own == b))[goes]), pa.array(there[goes].view(np.int64))],
+                         pa.array((own < b)[goes]), pa.array(there[goes].view(np.int64))],
                         names=["leaf", "block", "visits", "fp"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members come before visitors, so only a leaf's members are held while the visitors pass."""
         key, members, leaf = None, [], None
+
+        def complete() -> Iterator[tuple[int, int]]:
+            nonlocal leaf
+            if leaf is None and members:
+                leaf = Leaf(np.concatenate(members), masks[key[0]], bits)
+                yield from leaf.links(leaf.fps)
+
         for batch in batches:
             found: list[tuple[int, int]] = []
             for now, part in batch.to_pandas().groupby(["leaf", "block", "visits"], sort=False):
                 if now[:2] != key:
-                    if leaf is None and members:
-                        found += Leaf(joined := np.concatenate(members), bits).links(joined)
+                    found += complete()
                     key, members, leaf = now[:2], [], None
                 fps = part["fp"].to_numpy().view(np.uint64)
                 if not now[2]:
                     members.append(fps)
                     continue
-                if leaf is None and members:
-                    leaf = Leaf(np.concatenate(members), bits)
-                    found += leaf.links(leaf.fps)
+                found += complete()
                 if leaf is not None:
                     found += leaf.links(fps)
             yield _pairs(found)
-        if leaf is None and members:
-            yield _pairs(list(Leaf(joined := np.concatenate(members), bits).links(joined)))
+        yield _pairs(list(complete()))
 
     # A partition of its own for each block: leaves differ little in size.
-    parts = max(1, sum(n.blocks for n in _leaves(tree)))
-    leaves = (map_batches(distinct, routed, "leaf bigint, block bigint, visits boolean, fp bigint")
+    parts = max(1, sum(leaf.blocks for leaf in leaves))
+    spread = (map_batches(distinct, routed, "leaf bigint, block bigint, visits boolean, fp bigint")
               .repartition(parts, "leaf", "block").sortWithinPartitions("leaf", "block", "visits"))
-    return map_batches(leaves, linked, "src bigint, dst bigint")
+    return map_batches(spread, linked, "src bigint, dst bigint")
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:

@@ -152,19 +152,48 @@ def test_near_duplicate_groups_match_brute_force(docs, rows, empty):
     assert near_duplicates.group_near_duplicates(empty, 4, 4).count() == 0
 
 
-def test_tree_loses_no_pair(monkeypatch):
-    """Clusters and lone fingerprints over many small leaves: every near pair meets in some leaf."""
-    monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 40)
-    rng = np.random.default_rng(5)
-    centres = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
-    fps = np.unique(np.concatenate([centres] + [centres ^ (np.uint64(1) << rng.integers(0, 64, 150, dtype=np.uint64)) for _ in range(6)]))
-    tree = near_duplicates.grow_tree(fps, len(fps), 4)
+def near_and_lone_fingerprints(rng, centres):
+    """Random fingerprints, each with six others one to four bits away."""
+    fps = rng.integers(0, 1 << 63, centres, dtype=np.uint64) * np.uint64(2) + rng.integers(0, 2, centres, dtype=np.uint64)
+    flips = [np.bitwise_xor.reduce(np.uint64(1) << rng.integers(0, 64, (n, centres), dtype=np.uint64)) for n in (1, 2, 3, 4, 4, 4)]
+    return np.unique(np.concatenate([fps] + [fps ^ f for f in flips]))
+
+
+@pytest.mark.parametrize("total, trees", [(1_000_000, 5), (1_000_000_000, 15), (10_000_000_000, 35)])
+def test_trees_lose_no_pair(total, trees):
+    """Every near pair meets in some leaf, whether trees take one, two or three blocks of bits."""
+    fps = near_and_lone_fingerprints(np.random.default_rng(5), 150)
+    masks = near_duplicates.agreeing_bits(total, 4)
+    assert len(masks) == trees
     met = set()
-    for node, there, home in near_duplicates.route(tree, fps, np.ones(len(fps), dtype=bool), 4):
-        for a in there[home]:
-            met |= {frozenset((int(a), int(b))) for b in there[np.bitwise_count(there ^ a) <= 4]}
-    wanted = {frozenset((int(a), int(b))) for a in fps for b in fps[np.bitwise_count(fps ^ a) <= 4]}
-    assert len(near_duplicates._leaves(tree)) > 3 and wanted <= met
+    for mask in masks:
+        tree = near_duplicates.grow_tree(fps, len(fps), mask, 40)
+        assert len(near_duplicates._leaves(tree)) > 3
+        for _, there in near_duplicates.route(tree, fps):
+            for a in there:
+                met |= {frozenset((int(a), int(b))) for b in there[np.bitwise_count(there ^ a) <= 4]}
+    assert {frozenset((int(a), int(b))) for a in fps for b in fps[np.bitwise_count(fps ^ a) <= 4]} <= met
+
+
+@pytest.mark.parametrize("leaf, cell", [(1 << 16, 1 << 10), (60, 20), (5, 3)])
+def test_links_connect_all_near_fingerprints(spark, monkeypatch, leaf, cell):
+    """Over leaves in one piece, in several, and so small that their blocks visit each other."""
+    monkeypatch.setattr(near_duplicates, "LEAF_SIZE", leaf)
+    monkeypatch.setattr(near_duplicates, "CELL_SIZE", cell)
+    fps = near_and_lone_fingerprints(np.random.default_rng(6), 60)
+    links = near_duplicates.near_links(spark.createDataFrame([(int(f),) for f in fps.view(np.int64)], "fp bigint"), 4).collect()
+    def components(edges):
+        root = {int(f): int(f) for f in fps.view(np.int64)}
+        def find(x):
+            while root[x] != x:
+                x = root[x]
+            return x
+        for a, b in edges:
+            root[max(find(a), find(b))] = min(find(a), find(b))
+        return {x: find(x) for x in root}
+    assert all((a ^ b).bit_count() <= 4 or ((a ^ b) % (1 << 64)).bit_count() <= 4 for a, b in map(tuple, links))
+    near = [(int(a.view(np.int64)), int(b.view(np.int64))) for a in fps for b in fps[np.bitwise_count(fps ^ a) <= 4]]
+    assert components(map(tuple, links)) == components(near)
 
 
 def test_benchmark_items_are_found_and_clean_texts_left(spark, empty):
