@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from betlake.llm.storage import map_batches
 
 # Elements that never hold text of a page.
-_SILENT = "script|style|noscript|template|svg|iframe|object|head"
+_SILENT = "script|style|noscript|template|svg|iframe|object|title"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    # Quotes count only where a value begins, so an apostrophe in an unquoted value opens nothing.
+    r"|<(/?)([a-z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# Elements that only frame a page: the first is always there, and the end of the second may be left out.
+_FRAME = {"html", "head"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Markup inside a line of text: no elements of their own, their text belongs to what they stand in.
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -62,9 +65,21 @@ class Page:
 def parse(source: str) -> Page:
     """Read a page as browsers do in the common cases of unclosed and stray tags."""
     page, stack, block, link, at = Page(), [0], 0, False, 0
+    loose = {}  # paragraphs for text that stands in no element but the body, by block
+
+    def add(node: int, text: str) -> None:
+        if page.tags[node] in ("html", "body") and (text.strip() or block in loose):
+            if block not in loose:
+                loose[block] = len(page.tags)
+                page.parents.append(node)
+                page.tags.append("p")
+                page.names.append("")
+            node = loose[block]
+        page.texts.append((node, block, link, text))
+
     for m in _MARKUP.finditer(source):
         if m.start() > at:
-            page.texts.append((stack[-1], block, link, html.unescape(source[at:m.start()])))
+            add(stack[-1], html.unescape(source[at:m.start()]))
         at = m.end()
         tag = m[3] and m[3].lower()
         if not tag:
@@ -73,7 +88,7 @@ def parse(source: str) -> Page:
             if tag == "a":
                 link = not m[2]
             elif tag == "br":
-                page.texts.append((stack[-1], block, link, " "))
+                add(stack[-1], " ")
             continue
         block, link = block + 1, False
         if m[2]:
@@ -83,7 +98,7 @@ def parse(source: str) -> Page:
                     break
                 if tag == "p" and page.tags[stack[depth]] in _SCOPES:
                     break
-        elif tag not in _VOID and tag != "html":
+        elif tag not in _VOID | _FRAME:
             ends = _ENDS_ITSELF.get(tag, _PARAGRAPH)
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = page.tags[stack[depth]]
@@ -97,7 +112,7 @@ def parse(source: str) -> Page:
             page.names.append(" ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower() if "=" in m[4] else "")
             stack.append(len(page.tags) - 1)
     if at < len(source):
-        page.texts.append((stack[-1], block, link, html.unescape(source[at:])))
+        add(stack[-1], html.unescape(source[at:]))
     return page
 
 
@@ -252,6 +267,11 @@ def training_page(rng: random.Random) -> str:
             body.insert(rng.randint(1, len(body)), extra())
     some = lambda chance, make: make() if rng.random() < chance else ""
     article = part("article", 9, "".join(body), "yes")
+    bare = rng.random()
+    if bare < 0.05:
+        article = f'<div data-part="yes">{"".join(body)}</div>'
+    elif bare < 0.12:  # no element of its own: each part of the article stands in what holds the page
+        article = "".join(b if "data-part" in b[:b.index(">")] else re.sub(r"^<(\w+)", r'<\1 data-part="yes"', b) for b in body)
     if rng.random() < 0.4:
         article = f"<{(t := rng.choice(['main', 'div']))}>{article}{some(0.5, comments)}</{t}>"
     return (f"<html><body>{some(0.6, lambda: part('header', 1, words(1, 9) + some(0.5, links)))}{some(0.8, lambda: part('nav', 0, links()))}"
@@ -266,14 +286,14 @@ _PART = re.compile(r' data-part="(yes|no)"')
 def known_parts(marked: str) -> tuple[Page, list[str | None]]:
     """A made-up page and, for each element, whether it is of the article; None for what holds both kinds."""
     page = parse(_PART.sub("", marked))
-    marks = [m and m[1] for m in (_PART.search(t[0]) for t in re.finditer(r"<([a-z]\w*)[^>]*>", marked) if t[1] not in _INLINE | _VOID | {"html"})]
+    marks = [m and m[1] for m in (_PART.search(t[0]) for t in re.finditer(r"<([a-z]\w*)[^>]*>", marked) if t[1] not in _INLINE | _VOID | _FRAME)]
     labels: list[str | None] = [None] * len(page.tags)
     for i in range(1, len(page.tags)):
         labels[i] = marks[i - 1] or labels[page.parents[i]]
     return page, labels
 
 
-def train(pages: int = 500, seed: int = 1) -> BoostedTrees:
+def train(pages: int = 1000, seed: int = 1) -> BoostedTrees:
     """Boosted trees fitted on ``pages`` laid-out pages; containers of both kinds are left out."""
     rng, xs, ys = random.Random(seed), [], []
     for _ in range(pages):
@@ -288,7 +308,8 @@ def extract(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the article's ``text`` and its length ``n_chars``.
 
     A null or empty page, and one without an article, gives an empty text.
-    Repeated rows are extracted once each, other columns are ignored.
+    Long pages are read whole.  Repeated rows are extracted once each, other
+    columns are ignored, and an empty table gives no rows.
     """
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from betlake.llm.hashing import chunks
 from betlake.llm.storage import map_batches, written
 from betlake.llm.token_counts import byte_letters, read_tokenizer
 
-# Words whose tokens a Python worker remembers.
-REMEMBERED = 800_000
-
+# Words, and parts of words, whose tokens a Python worker remembers, and the longest ones it does.
+REMEMBERED = 250_000
+REMEMBERED_BYTES = 48
 
 # A lower-cased word's parts, which merge independently of each other.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -59,7 +60,9 @@ class WordTokens(dict):
         ids = self.parts.get(part)
         if ids is None:
             ids = _ids([t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))])
-            if len(self.parts) < REMEMBERED:
+            if len(part) <= REMEMBERED_BYTES:
+                if len(self.parts) >= REMEMBERED:
+                    self.parts.clear()
                 self.parts[part] = ids
         return ids
 
@@ -70,7 +73,9 @@ class WordTokens(dict):
             out = self.part(lower) if lower.isalpha() else b"".join(map(self.part, PARTS.findall(lower)))
         else:
             out = _ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED:
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED:
+                self.clear()
             self[word] = out
         return out
 
@@ -96,7 +101,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, before, part = _word_tokens(tokenizer_json), 0, TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (slice_ for whole in batches for slice_ in chunks(whole)):
             ids = [words.encode(t.as_py() or b"") + end for t in batch.column(1)]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             starts = before + np.cumsum(counts) - counts

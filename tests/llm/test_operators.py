@@ -243,12 +243,28 @@ def test_quality_is_learnt_from_labels(spark, empty):
     assert quality.score(empty, quality.fit(empty, labels)).count() == 0
 
 
+def test_articles_survive_common_markup():
+    """Left-out end tags, self-closed and unquoted markup, and articles without an element of their own."""
+    paragraphs = ["First paragraph of the story, which is long enough to be an article of its own, told in a few plain words.",
+                  "Second one, also with many words in it, so that nobody takes it for a menu or a footer."]
+    menu, foot = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>', "<footer>&copy; 2026 Someone</footer>"
+    plain = "".join(f"<p>{p}</p>" for p in paragraphs)
+    model = main_text.train()
+    for source in (f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<article>{plain}</article>{foot}",
+                   f"<html><body><svg/>{menu}<article>{plain}</article>{foot}",
+                   f"<html><body>{menu}<article>{plain.replace('<p>', '<p data-a=don' + chr(39) + 't>')}</article>{foot}",
+                   f"<html><body>{menu}{plain}{foot}", f"<html><body>{menu}<div>{plain}</div>{foot}"):
+        page = main_text.parse(source)
+        assert main_text.text_of(page, main_text.decode(page, model.log_odds(main_text.describe(page)))) == "\n".join(paragraphs)
+
+
 def test_articles_are_extracted_from_unseen_layouts(spark):
     model = main_text.train(pages=300)
     page = ('<html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav><article><h1>Title &amp; more</h1>'
             '<p>First  paragraph of the\nstory, which is long enough.<p>Second <b>one</b>, also with many words in it.</article>'
             '<div class="comments"><p>I liked this very much.</p></div><script>var a = "<p>no</p>";</script><footer>&copy; 2026 Someone</footer></body></html>')
     pages = spark.createDataFrame([(1, "u", page, "x"), (2, None, None, "x"), (3, "u", "", None), (4, "u", "<p", None)], "page_id bigint, url string, html string, text string")
+    assert main_text.extract(pages.limit(0), model).count() == 0
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract(pages, model).collect()}
     text = "Title & more\nFirst paragraph of the story, which is long enough.\nSecond one, also with many words in it."
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and 4 in got
