@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-# Rows a dimension may have and still be copied to every task.
-SMALL_TABLE_ROWS = 1_000_000
+# Bytes that a dimension may take and still be copied to every task.
+BROADCAST_BYTES = 100_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``, from one aggregation that moves no rows."""
+    width = F.lit(8)
+    for f in df.schema.fields:
+        column = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            width = width + F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(f.dataType, ArrayType):
+            width = width + 8 * F.coalesce(F.size(column), F.lit(0))
+        else:
+            width = width + 8
+    return df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` takes at most ``max_bytes``.
 
     Larger inputs are left to adaptive execution, which still converts a join
     to a broadcast when a shuffle stage turns out small at run time and splits
     skewed partitions otherwise.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = 0.01) -> DataFrame:
@@ -58,13 +71,13 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, keys: list[str], key_source: DataFrame,
-                    how: str = "inner", max_broadcast_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+                    how: str = "inner", max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a large side to a dimension whose keys may be skewed on the large side.
 
     A dimension of checked small size is broadcast.  Otherwise hot keys are
     found on ``key_source`` (the table the large side's keys come from, cheap
     to scan) and salted.
     """
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if measured_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), keys, how)
     return salted_join(big, small, keys, hot_keys(key_source, keys), how)

@@ -155,7 +155,7 @@ def market_liquidity_profile(trades: DataFrame, bets: DataFrame) -> DataFrame:
                  value.alias("_v"), F.min("odd").alias("min_odd"), F.max("odd").alias("max_odd"), weighted.alias("_w"))
             .select("market_id", "trades", "contracts", F.round("_v", 6).cast("double").alias("value"),
                     "min_odd", "max_odd",
-                    F.when(F.col("_v") != 0, (F.col("_w") / F.col("_v")).cast("double")).alias("vwap_odd")))
+                    F.when(F.col("_v") != 0, F.col("_w").cast("double") / F.col("_v").cast("double")).alias("vwap_odd")))
 
 
 def ineligible_account_bets(bets: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -258,7 +258,7 @@ def market_overround(feed: DataFrame) -> DataFrame:
     per_selection = (priced.groupBy("event_id", "selection_id")
                      .agg(F.sum(F.col("odds").cast(dec) * F.col("volume_matched").cast(dec)).alias("_w"),
                           F.sum(F.col("volume_matched").cast(dec)).alias("_v"))
-                     .withColumn("price", (F.col("_w") / F.col("_v")).cast("double")))
+                     .withColumn("price", F.col("_w").cast("double") / F.col("_v").cast("double")))
     return (per_selection.groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("selections"), F.sum(1.0 / F.col("price")).alias("book"))
             .where(F.col("selections") >= 2)

@@ -6,7 +6,7 @@ earliest staged position; Spark's ``first`` promises no such thing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betlake.functions.keys import dense_ids, seeded_hash
@@ -15,9 +15,13 @@ from betlake.functions.scalars import FEED_END_FORMAT, FEED_START_FORMAT, parse_
 DEFAULT_SEED = 42
 
 
-def staged_position():
-    """Sortable staged position of a row."""
-    return F.struct(F.col("stratum"), F.col("feed_line"))
+# The stratum of a packed position lies above the bits of the line.
+LINE_BITS = 60
+
+
+def staged_position() -> Column:
+    """Staged position of a row as one number, so that Spark finds the earliest by hash aggregation, without a sort."""
+    return F.shiftleft(F.col("stratum").cast("bigint"), LINE_BITS) + F.col("feed_line")
 
 
 def build_categories(staged: DataFrame) -> DataFrame:
@@ -124,12 +128,16 @@ def build_markets(staged: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def contract_first_values(staged: DataFrame) -> DataFrame:
-    """Per (market_id, contract_id): first non-null name and first non-null winner flag."""
-    pos = staged_position()
-    return (staged.where(F.col("market_id").isNotNull() & F.col("contract_id").isNotNull())
-            .groupBy("market_id", "contract_id")
-            .agg(F.min_by(F.col("contract"), F.when(F.col("contract").isNotNull(), pos)).alias("name"),
-                 F.min_by(F.col("winner"), F.when(F.col("winner").isNotNull(), pos)).alias("winner")))
+    """Per (market_id, contract_id): first non-null name and first non-null winner flag.
+
+    The first aggregation collapses a contract's lines to one row per distinct
+    name and flag; the second chooses among those few.
+    """
+    firsts = (staged.where(F.col("market_id").isNotNull() & F.col("contract_id").isNotNull())
+              .groupBy("market_id", "contract_id", "contract", "winner").agg(F.min(staged_position()).alias("_first")))
+    return (firsts.groupBy("market_id", "contract_id")
+            .agg(F.min_by(F.col("contract"), F.when(F.col("contract").isNotNull(), F.col("_first"))).alias("name"),
+                 F.min_by(F.col("winner"), F.when(F.col("winner").isNotNull(), F.col("_first"))).alias("winner")))
 
 
 def invalid_winner_markets(first_values: DataFrame) -> DataFrame:

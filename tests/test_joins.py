@@ -25,7 +25,7 @@ def test_wide_table_with_salting_equals_broadcast_plan(spark):
     names = ["categories", "store_events", "store_markets", "store_contracts", "store_bets", "store_trades",
              "accounts", "countries"]
     inputs = [read_table(spark, root, n) for n in names]
-    salted = build_wide_table(*inputs, broadcast_rows=0)
+    salted = build_wide_table(*inputs, broadcast_bytes=-1)
     plain = build_wide_table(*inputs)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scans, only needed columns are read, no Python in the data path."""
 
 from betlake.jobs import feed_jobs, store_jobs, wide_jobs
+from betlake.operators import normalize, quality, trades
 from betlake.operators.staging import UNCAPPED, stage_feed
 from betlake.sources.tables import read_table
 from tests.compare import data_dir
@@ -35,3 +36,20 @@ def test_no_python_evaluation_or_cartesian_products(spark):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_first_choices_do_not_sort_the_feed(spark):
+    """The aggregation next to the scan works by hash; only its few results may be sorted."""
+    staged = stage_feed(read_table(spark, data_dir("sf0.001"), "exchange_feed"), UNCAPPED)
+    for df in (trades.price_levels(staged), normalize.market_name_concat(staged), normalize.contract_first_values(staged)):
+        before_shuffle = _plan(df).rsplit("Exchange", 1)[1]
+        assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_shared_references_meet_the_parents_once(spark):
+    """Half of the made-up bets name one missing market; every row is still reported."""
+    parents = spark.createDataFrame([(1,), (2,)], "id bigint")
+    children = spark.range(1000).selectExpr("id", "if(id % 2 = 0, 99, if(id % 5 = 0, null, 1 + id % 2)) AS parent")
+    rules = {"child": quality.TableRules(("id",), (quality.ForeignKey(("parent",), "parent", ("id",)),))}
+    found = quality.foreign_key_violations({"child": children, "parent": parents}, rules)
+    assert sorted(int(r.row_id) for r in found.collect()) == list(range(0, 1000, 2))
