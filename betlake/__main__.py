@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from betlake.jobs import account_jobs, feed_jobs, io_jobs, risk_jobs, store_jobs, wide_jobs
+from betlake.jobs import account_jobs, feed_jobs, io_jobs, placement_jobs, risk_jobs, store_jobs, wide_jobs
 from betlake.session import build_session
 
-_MODULES = [feed_jobs, store_jobs, wide_jobs, io_jobs, account_jobs, risk_jobs]
+_MODULES = [feed_jobs, store_jobs, wide_jobs, io_jobs, account_jobs, risk_jobs, placement_jobs]
 _HELPERS = {"store_url", "warehouse_url", "upsert_contracts", "store_wide"}
 
 

@@ -17,6 +17,7 @@ STORE_MARKETS = "store_markets"
 STORE_CONTRACTS = "store_contracts"
 STORE_BETS = "store_bets"
 STORE_TRADES = "store_trades"
+BET_LOG = "bet_log"
 
 # Columns of the feed as it is delivered, without line numbers.
 FEED_COLUMNS = """sports_id int, event_id bigint, settled_date string, full_description string, scheduled_off string, event string,

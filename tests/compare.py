@@ -9,7 +9,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ["exchange_feed", "accounts", "kyc_documents", "countries", "locale_quotas", "categories",
-                "store_events", "store_markets", "store_contracts", "store_bets", "store_trades"]
+                "store_events", "store_markets", "store_contracts", "store_bets", "store_trades", "bet_log"]
 
 
 def data_dir(name: str) -> str:
