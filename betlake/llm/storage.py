@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from betlake.session import ensure_checkpoint_dir
 
 _sent: set[str] = set()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -23,11 +24,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files, so a lost executor never repeats the work and
     values that depend on the physical layout stay fixed.  The files belong to
-    the session's checkpoint folder and are cleaned up with it.
+    the session's checkpoint folder and are cleaned up with it.  What the step
+    shuffled is given back as soon as the table is complete.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
