@@ -2,10 +2,11 @@
 
 Counts are quantised to steps that are exact for small counts and grow by a
 tenth for large ones.  An n-gram of step q is entered in the filter q times,
-with 1 to q; probing 1, 2, ... until one is missing gives its step back.  The
-filter has a bounded size, so it can be copied to every worker; where a corpus
-has more n-grams than fit, the rarest are looked up by a join with the table of
-all counts.
+with 1 to q; probing 1, 2, ... until one is missing gives its step back.  A
+filter has a bounded size, so it can be copied to every worker.  The pairs of a
+large corpus fill several filters.  The texts are then read once for each, and
+what its pairs add to a text's score is summed.  Words that don't fit into a
+filter of their own are looked up by a join with the table of all counts.
 
 Beside the model's score, the exact unigram score of each text is computed.
 Exact counts of the most frequent words travel with the filter and serve both
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -155,18 +157,24 @@ def build_filter(counts: DataFrame, entries: int) -> np.ndarray:
 class LanguageModel:
     tokens: int  # all training tokens
     kinds: int  # distinct ones
-    least_word: int  # occurrences from which a word is in ``words`` or the filter
-    least_pair: int  # occurrences from which a pair is in the filter
+    least_word: int  # occurrences from which a word is in ``words`` or ``bits``
+    pair_entries: int  # what filters must hold for all pairs
+    pair_parts: int  # filters that takes
     frequent: int  # occurrences of the rarest words in ``words``
     words: np.ndarray  # keys of frequent words, ascending
     word_counts: np.ndarray
-    bits: np.ndarray
+    bits: np.ndarray  # filter of the other words
 
 
 def _is_pair() -> Column:
     return F.col("key").bitwiseAND(F.lit(1)) == 1
 
 
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which filter holds each pair, by 20 bits of its key that choose nothing else."""
+    return (keys >> np.uint64(32) & np.uint64(0xFFFFF)) % np.uint64(parts)
+
+
 def _least_fitting(sizes: pd.DataFrame, column: str, room: int) -> int:
     """The lowest count from which on the n-grams in ``sizes`` fit into ``room``; 1 if all do."""
     falling = sizes.sort_values("fewest", ascending=False)
@@ -190,16 +198,14 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
 
-    # Words come first, since each pair's chance needs the counts of two.
     room = FILTER_BYTES * 8 // BITS_PER_ENTRY
     other_words = of_words[of_words["fewest"] < frequent]
     least_word = min(frequent, _least_fitting(other_words, "entries", room))
     entries = int(other_words["entries"][other_words["fewest"] >= least_word].sum())
-    least_pair = _least_fitting(of_pairs, "entries", room - entries)
-    entries += int(of_pairs["entries"][of_pairs["fewest"] >= least_pair].sum())
-    kept = F.when(_is_pair(), F.col("n") >= least_pair).otherwise((F.col("n") >= least_word) & (F.col("n") < frequent))
-    return LanguageModel(int(of_words["total"].sum()), int(of_words["kinds"].sum()), least_word, least_pair, frequent,
-                         keys[order], table["n"].to_numpy()[order], build_filter(counts.where(kept), entries)), counts
+    others = counts.where(~_is_pair() & (F.col("n") >= least_word) & (F.col("n") < frequent))
+    pair_entries = int(of_pairs["entries"].sum())
+    return LanguageModel(int(of_words["total"].sum()), int(of_words["kinds"].sum()), least_word, pair_entries, max(1, -(-pair_entries // room)),
+                         frequent, keys[order], table["n"].to_numpy()[order], build_filter(others, entries)), counts
 
 
 def _lists(mask: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
@@ -209,20 +215,17 @@ def _lists(mask: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, names=list(columns)))
 
 
-def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, both log10 probabilities.
-
-    A null or empty text is its end token alone.  Repeated rows are scored once
-    each, other columns are ignored, and an empty table gives no rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _score_part(docs: DataFrame, model: LanguageModel, counts: DataFrame, part: int) -> DataFrame:
+    """What the pairs of one filter add to each text's score; the first part also counts the tokens."""
+    pairs_here = counts.where(_is_pair() & (F.shiftrightunsigned("key", 32).bitwiseAND(F.lit(0xFFFFF)) % model.pair_parts == part))
+    shared = docs.sparkSession.sparkContext.broadcast((model, build_filter(pairs_here, model.pair_entries // model.pair_parts)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm = shared.value
-        filter_ = CountFilter(lm.bits)
+        lm, pair_bits = shared.value
+        word_filter, pair_filter = CountFilter(lm.bits), CountFilter(pair_bits)
         room = lm.tokens + lm.kinds + 1
-        # What the filter reads below these values is for the table of counts to tell.
-        sure_word, sure_pair = (VALUES[np.searchsorted(STEPS, n, side="right")] if n > 1 else 0.0 for n in (lm.least_word, lm.least_pair))
+        # What the filter reads below this value is for the table of counts to tell.
+        sure = VALUES[np.searchsorted(STEPS, lm.least_word, side="right")] if lm.least_word > 1 else 0.0
         for whole in batches:
             for batch in chunks(whole):
                 tokens, pairs, rows = ngrams(batch)
@@ -232,63 +235,77 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
                 at = np.minimum(np.searchsorted(lm.words, kinds), max(0, len(lm.words) - 1))
                 exact = np.where(lm.words[at] == kinds, lm.word_counts[at], 0) if len(lm.words) else np.zeros(len(kinds), dtype=np.int64)
                 found = exact.astype(np.float64)
-                found[exact == 0] = filter_.counts(kinds[exact == 0])
-                open_kinds = (exact == 0) & (found < sure_word)
+                found[exact == 0] = word_filter.counts(kinds[exact == 0])
+                open_kinds = (exact == 0) & (found < sure)
                 alone, open_word = np.where(open_kinds, 0.0, found)[which], open_kinds[which]
-                pair_kinds, which_pair = np.unique(pairs, return_inverse=True)
-                found = filter_.counts(pair_kinds)
-                together, open_pair = np.where(found < sure_pair, 0.0, found)[which_pair], (found < sure_pair)[which_pair]
+                here = _part(pairs, lm.pair_parts) == part
+                pair_kinds, which_pair = np.unique(pairs[here], return_inverse=True)
+                together = np.zeros(len(pairs))
+                together[here] = pair_filter.counts(pair_kinds)[which_pair]
                 context, open_context = alone[before], open_word[before]
-                later = open_word | open_context
+                later = here & (open_word | open_context)
                 smooth = SMOOTHING * (alone + 1) / room
-                chance = np.where(later, 1.0, (np.minimum(together, context) + smooth) / (context + SMOOTHING))
-                counts = exact[which]
+                chance = np.where(here & ~later, (np.minimum(together, context) + smooth) / (context + SMOOTHING), 1.0)
+                known = exact[which]
                 total = lambda x: np.add.reduceat(x, rows[:-1])
-                rare = counts == 0
-                ends = np.cumsum(total(rare.astype(np.int64)))
+                rare = (known == 0) & (part == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.diff(rows)), pa.array(total((~rare).astype(np.int64))), pa.array(total(np.log10(counts + 1.0))),
-                     pa.array(total(np.log10(chance))),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens[rare].view(np.int64))),
-                     _lists(open_pair & ~later, rows, pair=pairs, smooth=smooth),
+                    [batch.column(0), batch.column(1), pa.array(np.diff(rows)), pa.array(total((known > 0).astype(np.int64))),
+                     pa.array(total(np.log10(known + 1.0))), pa.array(total(np.log10(chance))),
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[rows], pa.int32()), pa.array(tokens[rare].view(np.int64))),
                      # A pair's key stands in for words already known, as no word has it.
-                     _lists(later, rows, pair=pairs, word=np.where(open_word, tokens, pairs), before=np.where(open_context, tokens[before], pairs),
+                     _lists(later, rows, word=np.where(open_word, tokens, pairs), before=np.where(open_context, tokens[before], pairs),
                             together=together, alone=alone, context=context)],
-                    names=["doc_id", "n_tokens", "known", "logs", "score", "rare", "open_pairs", "open_words"])
+                    names=["doc_id", "text_key", "n_tokens", "known", "logs", "score", "rare", "open_words"])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    first = written(map_batches(
-        docs.select("doc_id", "text"), scored,
-        f"doc_id {doc_type}, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>, open_pairs array<struct<pair:bigint,smooth:double>>, "
-        "open_words array<struct<pair:bigint,word:bigint,before:bigint,together:double,alone:double,context:double>>")
-        .withColumn("row", F.monotonically_increasing_id()), "first-scores")
+    scores = written(map_batches(
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), scored,
+        f"doc_id {doc_type}, text_key bigint, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>, "
+        "open_words array<struct<word:bigint,before:bigint,together:double,alone:double,context:double>>")
+        .withColumn("row", F.monotonically_increasing_id()), "part-scores")
+    shared.unpersist()
+    if model.least_word == 1:
+        return scores.drop("open_words")
+    return (scores.drop("open_words").join(_open_scores(scores, model, counts), "row", "left")
+            .withColumn("score", _added("score", "more_score")).drop("more_score"))
+
+
+def _added(a: str, b: str) -> Column:
+    return F.col(a) + F.coalesce(F.col(b), F.lit(0))
+
+
+def _open_scores(scores: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Per ``row``, what pairs with a word too rare for the filter add to its score."""
+    words = counts.where(~_is_pair() & (F.col("n") < model.least_word))
+    context = _added("context", "n_before")
+    smooth = SMOOTHING * (_added("alone", "n_word") + 1) / float(model.tokens + model.kinds + 1)
+    return (scores.select("row", F.inline("open_words"))
+            .join(words.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left")
+            .join(words.select(F.col("key").alias("before"), F.col("n").alias("n_before")), "before", "left")
+            .groupBy("row").agg(F.sum(F.log10((F.least("together", context) + smooth) / (context + SMOOTHING))).alias("more_score")))
+
+
+def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, both log10 probabilities.
+
+    A null or empty text is its end token alone.  Repeated rows are scored once
+    each, other columns are ignored, and an empty table gives no rows.  Texts of
+    any length are scored whole.
+    """
+    first, *others = [_score_part(docs, model, counts, part) for part in range(model.pair_parts)]
     rare = (first.select("row", F.explode("rare").alias("key")).join(counts.where(~_is_pair() & (F.col("n") < model.frequent)), "key")
             .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
-    added = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    scores = first.drop("rare", "open_pairs", "open_words").join(rare, "row", "left").withColumn("more_score", F.lit(0.0))
-    if model.least_word > 1 or model.least_pair > 1:
-        scores = scores.drop("more_score").join(_open_scores(first, model, counts), "row", "left")
+    scores = first.drop("rare").join(rare, "row", "left").withColumn("rest", F.lit(0.0))
+    if others:
+        # Repeated rows have equal scores and are in every part, so the mean counts each part once.
+        rest = (reduce(DataFrame.union, [o.select("doc_id", "text_key", "score") for o in others])
+                .groupBy(F.col("doc_id").alias("same_id"), F.col("text_key").alias("same_text")).agg((F.avg("score") * len(others)).alias("rest")))
+        scores = scores.drop("rest").join(rest, F.col("doc_id").eqNullSafe(F.col("same_id")) & (F.col("text_key") == F.col("same_text")))
     return scores.select(
-        "doc_id", "n_tokens", added("known", "more").alias("n_known"),
-        (added("logs", "more_logs") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
-        added("score", "more_score").alias("score"))
-
-
-def _open_scores(first: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Per ``row`` of ``first``, what n-grams too rare for the filter add to its score."""
-    asked = first.select("row", F.inline("open_pairs")).select("row", "pair", F.lit(0.0).alias("together"), "smooth", F.lit(0.0).alias("settled"))
-    if model.least_word > 1:
-        words = counts.where(~_is_pair() & (F.col("n") < model.least_word))
-        count = lambda known, looked_up: F.col(known) + F.coalesce(F.col(looked_up), F.lit(0))
-        smooth = SMOOTHING * (count("alone", "n_word") + 1) / float(model.tokens + model.kinds + 1)
-        asked = asked.union(
-            first.select("row", F.inline("open_words"))
-            .join(words.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left")
-            .join(words.select(F.col("key").alias("before"), F.col("n").alias("n_before")), "before", "left")
-            .select("row", "pair", "together", smooth.alias("smooth"), F.log10(smooth / (count("context", "n_before") + SMOOTHING)).alias("settled")))
-    pairs = counts.where(_is_pair() & (F.col("n") < model.least_pair)).select(F.col("key").alias("pair"), "n")
-    seen = F.col("together") + F.coalesce(F.col("n"), F.lit(0))
-    return asked.join(pairs, "pair", "left").groupBy("row").agg(F.sum(F.col("settled") + F.log10(1 + seen / F.col("smooth"))).alias("more_score"))
+        "doc_id", "n_tokens", _added("known", "more").alias("n_known"),
+        (_added("logs", "more_logs") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
+        _added("score", "rest").alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -91,7 +91,7 @@ def test_no_pair_or_word_is_too_rare_for_the_score(monkeypatch, docs, rows, bits
     monkeypatch.setattr(language_model, "SMOOTHING", 3.0)  # so that a single pair shows
     trained = [r for r in rows if r[0] % 3]
     model, counts = language_model.train(docs.where("doc_id % 3 > 0"))
-    assert (model.least_word == 1, model.least_pair == 1) == (words_fit, pairs_fit)
+    assert (model.least_word == 1, model.pair_parts == 1) == (words_fit, pairs_fit)
     got = {r.doc_id: r.score for r in language_model.score(docs, model, counts).collect()}
     tokens = {i: [None, *(t or "").encode().lower().split(), None] for i, t, *_ in rows}
     alone = collections.Counter(t for i, *_ in trained for t in tokens[i][1:])
