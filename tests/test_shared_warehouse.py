@@ -2,13 +2,14 @@
 
 import pytest
 
-from betlake.jobs import account_jobs
+from betlake.jobs import account_jobs, feed_jobs
 from betlake.session import output_root
 
 from .compare import data_dir
 
 JOBS = [
     account_jobs.account_generation,
+    feed_jobs.category_build,
 ]
 
 
