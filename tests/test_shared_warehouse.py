@@ -10,6 +10,7 @@ from .compare import data_dir
 JOBS = [
     account_jobs.account_generation,
     feed_jobs.category_build,
+    feed_jobs.contract_build,
 ]
 
 
