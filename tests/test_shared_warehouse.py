@@ -11,6 +11,7 @@ JOBS = [
     account_jobs.account_generation,
     feed_jobs.category_build,
     feed_jobs.contract_build,
+    account_jobs.document_generation,
 ]
 
 
