@@ -12,6 +12,7 @@ JOBS = [
     feed_jobs.category_build,
     feed_jobs.contract_build,
     account_jobs.document_generation,
+    feed_jobs.bet_build,
 ]
 
 
