@@ -2,7 +2,7 @@
 
 import pytest
 
-from betlake.jobs import account_jobs, feed_jobs
+from betlake.jobs import account_jobs, feed_jobs, io_jobs
 from betlake.session import output_root
 
 from .compare import data_dir
@@ -13,6 +13,7 @@ JOBS = [
     feed_jobs.contract_build,
     account_jobs.document_generation,
     feed_jobs.bet_build,
+    io_jobs.exchange_daily_refresh,
 ]
 
 
