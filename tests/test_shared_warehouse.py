@@ -14,6 +14,7 @@ JOBS = [
     account_jobs.document_generation,
     feed_jobs.bet_build,
     io_jobs.exchange_daily_refresh,
+    feed_jobs.event_build,
 ]
 
 
