@@ -15,6 +15,7 @@ JOBS = [
     feed_jobs.bet_build,
     io_jobs.exchange_daily_refresh,
     feed_jobs.event_build,
+    feed_jobs.feed_normalization,
 ]
 
 
