@@ -16,6 +16,7 @@ JOBS = [
     io_jobs.exchange_daily_refresh,
     feed_jobs.event_build,
     feed_jobs.feed_normalization,
+    feed_jobs.feed_quarantine,
 ]
 
 
