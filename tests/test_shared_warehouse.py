@@ -17,6 +17,7 @@ JOBS = [
     feed_jobs.event_build,
     feed_jobs.feed_normalization,
     feed_jobs.feed_quarantine,
+    feed_jobs.feed_normalization_capped,
 ]
 
 
