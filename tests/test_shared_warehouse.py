@@ -18,6 +18,7 @@ JOBS = [
     feed_jobs.feed_normalization,
     feed_jobs.feed_quarantine,
     feed_jobs.feed_normalization_capped,
+    feed_jobs.feed_staging,
 ]
 
 
