@@ -19,6 +19,7 @@ JOBS = [
     feed_jobs.feed_quarantine,
     feed_jobs.feed_normalization_capped,
     feed_jobs.feed_staging,
+    feed_jobs.feed_staging_uncapped,
 ]
 
 
