@@ -20,6 +20,7 @@ JOBS = [
     feed_jobs.feed_normalization_capped,
     feed_jobs.feed_staging,
     feed_jobs.feed_staging_uncapped,
+    io_jobs.normalized_csv_write,
 ]
 
 
