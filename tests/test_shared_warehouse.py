@@ -21,6 +21,7 @@ JOBS = [
     feed_jobs.feed_staging,
     feed_jobs.feed_staging_uncapped,
     io_jobs.normalized_csv_write,
+    io_jobs.store_contract_upsert,
 ]
 
 
