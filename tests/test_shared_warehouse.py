@@ -22,6 +22,7 @@ JOBS = [
     feed_jobs.feed_staging_uncapped,
     io_jobs.normalized_csv_write,
     io_jobs.store_contract_upsert,
+    feed_jobs.market_build,
 ]
 
 
